@@ -191,3 +191,46 @@ UNION ALL
 SELECT 'termination_reason', count(*), count(DISTINCT id),
        count(*) FILTER (WHERE causale_cessazione__c IS NULL) FROM rs
 """
+
+ASSET_COLUMNS = [
+    "id", "name", "childcontract__c", "status", "productcode", "rootproductspec__c", "createddate",
+    "vlocity_cmt__activationdate__c", "vlocity_cmt__provisioningstatus__c",
+    "vlocity_cmt__disconnectdate__c", "vlocity_cmt__action__c", "lastmodifieddate",
+]
+CONTACT_COLUMNS = ["id", "firstname", "lastname", "email", "accountid", "createddate"]
+CONTRACT_COLUMNS = [
+    "id", "contractnumber", "recordtypeid", "recordtypename__c", "status", "order_number__c",
+    "startdate", "billing_id__c", "causale_cessazione__c", "data_richiesta_cessazione_dt__c",
+    "data_cessazione_dt__c", "createddate", "lastmodifieddate",
+]
+
+
+def _patched(table: str, columns: list[str], feed_sql: str, feed_key: str, patches: dict) -> str:
+    aggs = ", ".join(f"min({src}) AS p_{dst}" for dst, src in patches.items())
+    select = ", ".join(
+        f"coalesce(p.p_{c}, t.{c}) AS {c}" if c in patches else f"t.{c}" for c in columns
+    )
+    return f"""
+WITH feed AS ({feed_sql}),
+p AS (SELECT {feed_key} AS k, {aggs} FROM feed WHERE {feed_key} IS NOT NULL GROUP BY {feed_key}),
+t AS (SELECT DISTINCT * FROM {table})
+SELECT {select} FROM t LEFT JOIN p ON p.k = t.id
+"""
+
+
+APPLY_ACTIVATION_FEED = _patched(
+    "crm_asset", ASSET_COLUMNS, ACTIVATION_DATE_BACKFILL, "assetid",
+    {"vlocity_cmt__activationdate__c": "date_to_update"},
+)
+APPLY_TERMINATION_FEED = _patched(
+    "crm_asset", ASSET_COLUMNS, ASSET_TERMINATION, "id",
+    {c: c for c in ["status", "vlocity_cmt__provisioningstatus__c", "vlocity_cmt__disconnectdate__c",
+                    "vlocity_cmt__action__c"]},
+)
+APPLY_EMAIL_FEED = _patched(
+    "crm_contact", CONTACT_COLUMNS, CONTACT_EMAIL_BACKFILL, "id", {"email": "email_to_update"}
+)
+APPLY_REASON_FEED = _patched(
+    "crm_contract", CONTRACT_COLUMNS, TERMINATION_REASON_BACKFILL, "id",
+    {"causale_cessazione__c": "causale_cessazione__c"},
+)

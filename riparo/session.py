@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -50,3 +51,8 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder for job outputs that have no path given."""
     base = checkpoint_dir(spark).rstrip("/")
     return "/".join([base, "riparo-out", *parts])
+
+
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of job ``name`` under the shared folder."""
+    return work_dir(spark, name, uuid.uuid4().hex)
