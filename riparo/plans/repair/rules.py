@@ -275,15 +275,11 @@ def _attach_side(df: DataFrame, latest: DataFrame, side: str) -> DataFrame:
     return df.join(lo, cond, "left").drop(f"_c_{side}", f"_offer_{side}")
 
 
-def ceased_contract_summary(
-    contract: DataFrame, asset: DataFrame, recordtype: DataFrame, order: DataFrame
-) -> DataFrame:
-    """Ceased contracts with active chargeable assets, counted, with their latest orders.
+def ceased_asset_values(contract: DataFrame, asset: DataFrame, recordtype: DataFrame) -> DataFrame:
+    """(contratto_id, counted_value) for each chargeable active asset of a ceased contract.
 
-    The count is distinct: asset ids that match the contract's line (TV with a
-    spec other than TELCO or none, BB with TELCO), plus the text NA once when
-    any asset does not match.  The count is aggregated before the orders are
-    attached, so the join to orders sees one row per contract.
+    The value is the asset id when the asset matches the contract's line (TV
+    with a spec other than TELCO or none, BB with TELCO), else the text NA.
     """
     c = _ceased_contracts(contract, recordtype)
     a = asset.where(
@@ -295,10 +291,28 @@ def ceased_contract_summary(
         .when((line == "BB") & (spec == "TELCO"), F.col("asset_id"))
         .otherwise(F.lit("NA"))
     )
+    joined = a.join(
+        c.select("contratto_id", "recordtypename__c"), F.col("childcontract__c") == F.col("contratto_id")
+    )
+    return joined.select("contratto_id", counted_value.alias("counted_value"))
+
+
+def ceased_contract_summary(
+    contract: DataFrame, asset: DataFrame, recordtype: DataFrame, order: DataFrame
+) -> DataFrame:
+    """Ceased contracts with active chargeable assets, counted, with their latest orders.
+
+    The count is of distinct values: matching asset ids, plus the text NA once
+    when any asset does not match.  A distinct count is partially aggregated
+    on (contract, value) before the shuffle by contract, so a contract owning
+    a large share of the assets does not gather its rows in one task.  The
+    orders are attached after the count, to one row per contract.
+    """
+    c = _ceased_contracts(contract, recordtype)
     counts = (
-        a.join(c.select("contratto_id", "recordtypename__c"), F.col("childcontract__c") == F.col("contratto_id"))
+        ceased_asset_values(contract, asset, recordtype)
         .groupBy("contratto_id")
-        .agg(F.count_distinct(counted_value).alias("numero_asset_attivi"))
+        .agg(F.count_distinct("counted_value").alias("numero_asset_attivi"))
     )
     summary = counts.join(c, "contratto_id")
     latest = latest_orders_by_side(order)
