@@ -82,38 +82,48 @@ def registered_names(verdicts: DataFrame, as_of: str) -> DataFrame:
     return verdicts.withColumn("input_file_name", name)
 
 
-def upsert_registry(registry: DataFrame | None, verdicts: DataFrame, as_of: str) -> DataFrame:
-    """Next registry state after applying ``verdicts`` in event-time order.
+def registry_changes(verdicts: DataFrame, as_of: str) -> DataFrame:
+    """Per registered name: its first verdict (sequencer) and its newest verdict.
 
-    A new name is inserted with a transaction id made from its first verdict;
-    an existing name keeps its id and takes the newest status and row count.
-    Applying the same verdicts twice changes nothing.
+    Both are kept with their (event_time, sequencer) order, so states built
+    from different sets of verdicts combine in any order.
     """
     named = registered_names(verdicts, as_of)
-    order = F.struct(F.col("event_time"), F.col("sequencer"))
-    per_name = named.groupBy("input_file_name").agg(
-        F.min(F.struct(order.alias("o"), F.col("sequencer").alias("first_seq"))).alias("_first"),
-        F.max(F.struct(order.alias("o"), "job_status", "total_rows")).alias("_last"),
-    ).select(
-        "input_file_name",
-        uuid_from(F.col("input_file_name"), F.col("_first.first_seq")).alias("new_tx"),
-        F.col("_last.job_status").alias("new_status"),
-        F.col("_last.total_rows").alias("new_rows"),
+    order = F.struct(F.col("event_time").alias("t"), F.col("sequencer").alias("s"))
+    return named.groupBy("input_file_name").agg(
+        F.min(F.struct(order.alias("o"), F.col("sequencer").alias("seq"))).alias("first"),
+        F.max(F.struct(order.alias("o"), "job_status", "total_rows")).alias("last"),
     )
-    if registry is None:
-        return per_name.select(
-            F.col("new_tx").alias("transaction_id"), "input_file_name",
-            truncate(F.col("new_status"), 50).alias("job_status"), F.col("new_rows").alias("total_rows"),
-        )
-    j = registry.join(per_name, "input_file_name", "full_outer")
-    return j.select(
-        F.coalesce(F.col("transaction_id"), F.col("new_tx")).alias("transaction_id"),
+
+
+def merge_registry_state(state: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """Registry state after ``changes``: the earliest first verdict and the
+    newest last verdict per name.  Applying the same changes again is a no-op."""
+    if state is None:
+        return changes
+    both = state.unionByName(changes)
+    return both.groupBy("input_file_name").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+
+def registry_view(state: DataFrame) -> DataFrame:
+    """The registry table: (transaction_id, input_file_name, job_status, total_rows).
+
+    The transaction id is fixed by the name and its first upload; status and
+    row count come from the newest upload.
+    """
+    return state.select(
+        uuid_from(F.col("input_file_name"), F.col("first.seq")).alias("transaction_id"),
         "input_file_name",
-        truncate(F.coalesce(F.col("new_status"), F.col("job_status")), 50).alias("job_status"),
-        F.when(F.col("new_tx").isNotNull(), F.col("new_rows")).otherwise(F.col("total_rows")).alias("total_rows"),
+        truncate(F.col("last.job_status"), 50).alias("job_status"),
+        F.col("last.total_rows").alias("total_rows"),
     )
 
 
+def upsert_registry(state: DataFrame | None, verdicts: DataFrame, as_of: str) -> DataFrame:
+    """Next registry state after applying ``verdicts`` (see ``registry_view``)."""
+    return merge_registry_state(state, registry_changes(verdicts, as_of))
+
+
 def quarantine_moves(verdicts: DataFrame, as_of: str, error_prefix: str = C.UPLOADS_ERROR_PREFIX) -> DataFrame:
     """Rejected arrivals with their source and error-folder target keys."""
     rejected = verdicts.where(F.col("job_status") != C.UPLOADED)
@@ -169,7 +179,7 @@ def upload_file_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def registry_upsert(spark: SparkSession, root: str, as_of: str = C.DEFAULT_AS_OF, row_limit: int = C.DEFAULT_ROW_LIMIT) -> DataFrame:
     """The upload registry built from an empty start by every verdict."""
-    return upsert_registry(None, _verdicts(spark, root, as_of, row_limit), as_of)
+    return registry_view(upsert_registry(None, _verdicts(spark, root, as_of, row_limit), as_of))
 
 
 def quarantine_uploads(spark: SparkSession, root: str, as_of: str = C.DEFAULT_AS_OF, row_limit: int = C.DEFAULT_ROW_LIMIT) -> DataFrame:
