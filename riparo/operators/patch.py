@@ -30,14 +30,14 @@ def apply_patch(
     per_key = feed.where(F.col(feed_key).isNotNull()).groupBy(
         F.col(feed_key).alias("_patch_key")
     ).agg(*[F.min(expr).alias(f"_patch_{col}") for col, expr in patches.items()])
-    base = table.dropDuplicates([key])
-    joined = base.join(per_key, base[key] == per_key["_patch_key"], "left")
+    base = table.dropDuplicates([key]).alias("_t")
+    joined = base.join(per_key, F.col(f"_t.{key}") == F.col("_patch_key"), "left")
     out = []
     for name in table.columns:
         if name in patches:
-            out.append(F.coalesce(F.col(f"_patch_{name}"), base[name]).alias(name))
+            out.append(F.coalesce(F.col(f"_patch_{name}"), F.col(f"_t.{name}")).alias(name))
         else:
-            out.append(base[name])
+            out.append(F.col(f"_t.{name}").alias(name))
     return joined.select(*out)
 
 
