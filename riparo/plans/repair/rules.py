@@ -147,17 +147,39 @@ _ORDER_PAYLOAD = [
 ]
 
 
-def latest_orders_by_side(order: DataFrame) -> DataFrame:
-    """Latest lifecycle order per (contract_id, side): newest time, NULL last, higher id."""
+def latest_orders_wide(order: DataFrame) -> DataFrame:
+    """Per contract: the latest lifecycle order of each side, as structs ``tv`` and ``bb``.
+
+    Both sides come from one aggregate over one scan: the winner is the
+    maximum of (time present, time, id, payload), partially aggregated
+    before the shuffle, so a contract with many orders costs no single task
+    more than its share.
+    """
     sides = order_sides(order)
-    return pick_top(
-        sides,
-        ["contract_id", "side"],
-        latest_first(F.col("created_ts"), F.col("id")),
-        _ORDER_PAYLOAD,
+    rank = latest_first(F.col("created_ts"), F.col("id"))
+    row = F.struct(*[r.alias(f"_rank{i}") for i, r in enumerate(rank)], *[F.col(p) for p in _ORDER_PAYLOAD])
+    side = F.col("side")
+    return sides.groupBy("contract_id").agg(
+        F.max(F.when(side == "tv", row)).alias("tv"),
+        F.max(F.when(side == "bb", row)).alias("bb"),
     )
 
 
+def latest_orders_by_side(order: DataFrame) -> DataFrame:
+    """Latest lifecycle order per (contract_id, side): newest time, NULL last, higher id."""
+    wide = latest_orders_wide(order)
+    long = wide.select(
+        "contract_id",
+        F.inline(
+            F.array(
+                F.struct(F.lit("tv").alias("side"), F.col("tv").alias("_o")),
+                F.struct(F.lit("bb").alias("side"), F.col("bb").alias("_o")),
+            )
+        ),
+    ).where(F.col("_o").isNotNull())
+    return long.select("contract_id", "side", *[F.col(f"_o.{p}").alias(p) for p in _ORDER_PAYLOAD])
+
+
 def latest_lifecycle_order(order: DataFrame) -> DataFrame:
     """The latest lifecycle order each contract relies on, per side."""
     return latest_orders_by_side(order).select(
@@ -174,9 +196,10 @@ def latest_lifecycle_order(order: DataFrame) -> DataFrame:
 
 def latest_orders_any_side(order: DataFrame) -> DataFrame:
     """Latest lifecycle order per contract across both contract columns."""
-    per_side = latest_orders_by_side(order)
-    return pick_top(
-        per_side, ["contract_id"], latest_first(F.col("created_ts"), F.col("id")), _ORDER_PAYLOAD
+    wide = latest_orders_wide(order)
+    best = F.greatest(F.col("tv"), F.col("bb"))
+    return wide.select("contract_id", best.alias("_o")).select(
+        "contract_id", *[F.col(f"_o.{p}").alias(p) for p in _ORDER_PAYLOAD]
     )
 
 
@@ -260,21 +283,6 @@ def _ceased_contracts(contract: DataFrame, recordtype: DataFrame) -> DataFrame:
     return c.join(record_types(recordtype), F.col("recordtypeid") == F.col("rt_id"))
 
 
-def _attach_side(df: DataFrame, latest: DataFrame, side: str) -> DataFrame:
-    lo = latest.where(F.col("side") == side).select(
-        F.col("contract_id").alias(f"_c_{side}"),
-        F.col("offertype__c").alias(f"_offer_{side}"),
-        F.col("type").alias(f"type_{side}"),
-        F.col("status").alias(f"status_{side}"),
-        F.col("og_action__c").alias(f"og_action_{side}"),
-        iso_ms(F.col("created_ts")).alias(f"createddate_{side}"),
-    )
-    cond = (F.col("contratto_id") == F.col(f"_c_{side}")) & (
-        F.col(f"_offer_{side}") == F.col("rt_name")
-    )
-    return df.join(lo, cond, "left").drop(f"_c_{side}", f"_offer_{side}")
-
-
 def ceased_asset_values(contract: DataFrame, asset: DataFrame, recordtype: DataFrame) -> DataFrame:
     """(contratto_id, counted_value) for each chargeable active asset of a ceased contract.
 
@@ -297,29 +305,71 @@ def ceased_asset_values(contract: DataFrame, asset: DataFrame, recordtype: DataF
     return joined.select("contratto_id", counted_value.alias("counted_value"))
 
 
+def chargeable_asset_counts(asset: DataFrame) -> DataFrame:
+    """Per contract: distinct chargeable active asset ids with TELCO spec and without.
+
+    Also whether any such asset (id or not) has each kind of spec.  Counted on
+    the asset side before any join: the de-duplication shuffles on
+    (contract, asset), which spreads a contract that owns a large share of
+    the assets, and the per-contract counts are then partially aggregated, so
+    every task sees about the same number of rows.
+    """
+    telco = F.coalesce(F.col("rootproductspec__c") == "TELCO", F.lit(False))
+    a = asset.where(
+        (F.col("status") == C.ATTIVO) & is_chargeable(F.col("productcode"), C.FEE_CODES_SUMMARY)
+    ).select("childcontract__c", "id", telco.alias("telco")).distinct()
+    has_id = F.col("id").isNotNull()
+    return a.groupBy("childcontract__c").agg(
+        F.count_if(F.col("telco") & has_id).alias("n_telco"),
+        F.count_if(~F.col("telco") & has_id).alias("n_other"),
+        F.max(F.col("telco")).alias("any_telco"),
+        F.max(~F.col("telco")).alias("any_other"),
+    )
+
+
+def _side(side: str, field: str) -> Column:
+    """A field of the side's latest order, NULL unless its offer type matches the line."""
+    o = F.col(side)
+    return F.when(o["offertype__c"] == F.col("rt_name"), o[field])
+
+
 def ceased_contract_summary(
     contract: DataFrame, asset: DataFrame, recordtype: DataFrame, order: DataFrame
 ) -> DataFrame:
     """Ceased contracts with active chargeable assets, counted, with their latest orders.
 
-    The count is of distinct values: matching asset ids, plus the text NA once
-    when any asset does not match.  A distinct count is partially aggregated
-    on (contract, value) before the shuffle by contract, so a contract owning
-    a large share of the assets does not gather its rows in one task.  The
-    orders are attached after the count, to one row per contract.
+    numero_asset_attivi is the number of distinct values among: the ids of
+    assets matching the contract's line (TV: spec other than TELCO or none;
+    BB: TELCO), plus the text NA once when any asset does not match.  From
+    per-contract counts: TV gives other ids + (1 if any TELCO), BB gives
+    TELCO ids + (1 if any other), other lines give 1 (every asset is NA).  The latest order of each side is
+    attached only when its offer type equals the record-type name.
     """
     c = _ceased_contracts(contract, recordtype)
-    counts = (
-        ceased_asset_values(contract, asset, recordtype)
-        .groupBy("contratto_id")
-        .agg(F.count_distinct("counted_value").alias("numero_asset_attivi"))
+    counts = chargeable_asset_counts(asset)
+    line = F.col("recordtypename__c")
+    numero = (
+        F.when(line == "TV", F.col("n_other") + F.col("any_telco").cast("int"))
+        .when(line == "BB", F.col("n_telco") + F.col("any_other").cast("int"))
+        .otherwise(F.lit(1))
     )
-    summary = counts.join(c, "contratto_id")
-    latest = latest_orders_by_side(order)
-    summary = _attach_side(_attach_side(summary, latest, "tv"), latest, "bb")
-    return summary.select(
-        F.col("numero_asset_attivi").cast("bigint"),
-        *SUMMARY_COLUMNS[1:],
+    summary = c.join(counts, c.contratto_id == counts.childcontract__c)
+    wide = latest_orders_wide(order)
+    j = summary.join(wide, summary.contratto_id == wide.contract_id, "left")
+    return j.select(
+        numero.cast("bigint").alias("numero_asset_attivi"),
+        "contratto_id",
+        "order_number__c",
+        "data_cessazione_dt__c",
+        "recordtypename__c",
+        _side("tv", "type").alias("type_tv"),
+        _side("tv", "status").alias("status_tv"),
+        _side("tv", "og_action__c").alias("og_action_tv"),
+        _side("bb", "type").alias("type_bb"),
+        _side("bb", "status").alias("status_bb"),
+        _side("bb", "og_action__c").alias("og_action_bb"),
+        iso_ms(_side("tv", "created_ts")).alias("createddate_tv"),
+        iso_ms(_side("bb", "created_ts")).alias("createddate_bb"),
     )
 
 

@@ -117,6 +117,46 @@ def test_summary_counts_na_once_and_late_offer_mismatch_gives_null_date(spark, r
     assert all(r.vlocity_cmt__disconnectdate__c is None for r in term)
 
 
+def test_summary_count_equals_brute_force_distinct_values(spark, recordtype):
+    assets = spark.createDataFrame(
+        [
+            asset("A1", "C1", T0, spec="VIDEO"),
+            asset("A1", "C1", T0, spec="VIDEO"),  # exact repeat
+            asset("A2", "C1", T0, spec=None),
+            asset("T1", "C1", T0, spec="TELCO"),
+            asset("T1", "C2", T0, spec="TELCO"),
+            asset("T2", "C2", T0, spec="TELCO"),
+            asset("V1", "C2", T0, spec="VIDEO"),
+            asset("V2", "C2", T0, spec="VIDEO"),
+            asset("T3", "C3", T0, spec="TELCO"),
+            asset("X1", "C4", T0, spec="VIDEO"),
+            asset("X2", "C4", T0, spec="TELCO"),
+        ],
+        ASSET,
+    )
+    contracts = spark.createDataFrame(
+        [
+            contract("C1", T0, status="CESSATO"),
+            contract("C2", T0, status="CESSATO", line="BB", rt="RT2"),
+            contract("C3", T0, status="CESSATO"),
+            contract("C4", T0, status="CESSATO", line="MA"),
+        ],
+        CONTRACT,
+    )
+    orders = spark.createDataFrame([order("O1", T0, tv="C1")], ORDER)
+    brute = (
+        rules.ceased_asset_values(contracts, assets, recordtype)
+        .groupBy("contratto_id")
+        .agg(F.count_distinct("counted_value").alias("n"))
+    )
+    expected = {r.contratto_id: r.n for r in brute.collect()}
+    got = {
+        r.contratto_id: r.numero_asset_attivi
+        for r in rules.ceased_contract_summary(contracts, assets, recordtype, orders).collect()
+    }
+    assert got == expected == {"C1": 3, "C2": 3, "C3": 1, "C4": 1}
+
+
 def test_termination_skips_llama_missing_code_and_migration_fee(spark, recordtype):
     assets = spark.createDataFrame(
         [
