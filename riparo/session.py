@@ -23,15 +23,16 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (for pandas UDFs).
+    """Make this package importable by Python workers (for pandas UDFs) on a local master.
 
-    The package is zipped once per Spark application and added with
-    ``addPyFile``; a cluster that installs the package on executors does not
-    need it, and it does no harm there.
+    On a local master the workers start from the driver's machine, so the
+    package is zipped once per application and added with ``addPyFile``.  A
+    cluster gets the package the usual way, with ``spark-submit --py-files``
+    or an installed wheel, and nothing is written here.
     """
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     target = os.path.join(tempfile.mkdtemp(prefix="riparo-pkg-"), "riparo.zip")
