@@ -38,13 +38,17 @@ def _as_of_dt(as_of: str) -> dt.datetime:
     return dt.datetime.strptime(as_of_text(as_of), "%Y-%m-%d %H:%M:%S")
 
 
+def _stamp(as_of: str) -> str:
+    return _as_of_dt(as_of).strftime("%Y-%m-%d_%H-%M-%S")
+
+
 def audit_path(out_root: str, rule: str, as_of: str) -> str:
-    stamp = _as_of_dt(as_of).strftime("%Y-%m-%d_%H-%M-%S")
-    return f"{out_root.rstrip('/')}/{rule}/audit/{rule}_{stamp}.csv"
+    return f"{out_root.rstrip('/')}/{rule}/audit/{rule}_{_stamp(as_of)}.csv"
 
 
-def feed_path(out_root: str, rule: str) -> str:
-    return f"{out_root.rstrip('/')}/{rule}/feed/{rule}.csv"
+def feed_path(out_root: str, rule: str, as_of: str) -> str:
+    """The feed of one run: the write-back is pointed at this folder."""
+    return f"{out_root.rstrip('/')}/{rule}/feed/{_stamp(as_of)}/{rule}.csv"
 
 
 def write_rule_files(rows: DataFrame, rule: str, out_root: str, as_of: str) -> tuple[str, int]:
@@ -55,7 +59,7 @@ def write_rule_files(rows: DataFrame, rule: str, out_root: str, as_of: str) -> t
     """
     audit = audit_path(out_root, rule, as_of)
     write_lines(render_csv_lines(rows, R.RULE_COLUMNS[rule]), audit)
-    write_lines(render_csv_lines(rows, R.FEED_COLUMNS[rule]), feed_path(out_root, rule))
+    write_lines(render_csv_lines(rows, R.FEED_COLUMNS[rule]), feed_path(out_root, rule, as_of))
     return audit, rows.count()
 
 
@@ -203,7 +207,7 @@ def repair_until_stable(
         )
         for name in ("crm_asset", "crm_contact", "crm_contract"):
             path = f"{out_root}/round_{rnd}/{name}"
-            nxt[name].write.mode("overwrite").parquet(path)
+            nxt[name].write.mode("errorifexists").parquet(path)
             nxt[name] = spark.read.parquet(path)
         total_changed = 0
         for defect, rule in ROUND_RULES.items():

@@ -39,9 +39,13 @@ def write_lines(
     single_file: bool = False,
     order: str = "line_no",
 ) -> str:
-    """Write ``lines.line`` in ``order`` as a text file folder at ``path``; returns ``path``."""
+    """Write ``lines.line`` in ``order`` as a text file folder at ``path``; returns ``path``.
+
+    The folder must not exist yet: a job writes each file once, under a
+    name stamped with its run, and never deletes what is already there.
+    """
     ordered = lines.orderBy(order).select("line")
     if single_file:
         ordered = ordered.coalesce(1)
-    ordered.write.mode("overwrite").option("lineSep", line_sep).text(path)
+    ordered.write.mode("errorifexists").option("lineSep", line_sep).text(path)
     return path
