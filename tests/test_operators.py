@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import csv
 import io
 import os
@@ -15,6 +16,7 @@ from riparo.functions.csvtext import csv_line
 from riparo.operators.latest import latest_first, pick_top
 from riparo.operators.numbering import number_rows
 from riparo.operators.patch import apply_patch
+from riparo.operators.sizing import broadcast_if_small
 from riparo.sinks.csv_files import render_csv_lines, write_lines
 
 
@@ -81,3 +83,19 @@ def test_empty_csv_still_has_header(spark, scratch):
     df = spark.createDataFrame([], "k string, v string")
     lines = render_csv_lines(df, ["k", "v"]).collect()
     assert [(r.line_no, r.line) for r in lines] == [(0, "k,v")]
+
+
+def _hinted(df) -> bool:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(extended=True)
+    return "strategy=broadcast" in out.getvalue()
+
+
+def test_broadcast_only_within_row_and_byte_bounds(spark):
+    small = spark.createDataFrame([(i, "x") for i in range(10)], "k int, v string")
+    wide = spark.createDataFrame([(i, "x" * 1000) for i in range(10)], "k int, v string")
+    assert _hinted(broadcast_if_small(small, max_rows=10))
+    assert not _hinted(broadcast_if_small(small, max_rows=9))
+    assert not _hinted(broadcast_if_small(wide, max_rows=10, max_bytes=5_000))
+    assert _hinted(broadcast_if_small(spark.createDataFrame([], "k int"), max_rows=0))
