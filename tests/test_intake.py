@@ -92,3 +92,83 @@ def test_quarantine_name_and_rows_of_accepted_files(spark, root):
     accepted = {r.sequencer: r.total_rows for r in U.upload_intake(spark, root).where("job_status = 'UPLOADED'").collect()}
     per_file = {r.sequencer: r["count"] for r in rows.groupBy("sequencer").count().collect()}
     assert per_file == accepted
+
+
+def _arrivals(root):
+    rows = pq.read_table(f"{root}/object_put.parquet").to_pylist()
+    return {
+        r["sequencer"]: r
+        for r in rows
+        if r["bucket"] == "crm-ops-uploads" and r["key"].startswith("repricing/incoming/")
+    }
+
+
+@pytest.fixture(params=["sf0.01", "odd"])
+def upload_root(request):
+    import os
+
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
+def test_name_check_matches_python(spark, upload_root):
+    from tests.upload_model import NAME
+
+    expected = {}
+    for r in _arrivals(upload_root).values():
+        name = r["key"].split("/")[-1]
+        m = NAME.match(name)
+        prefix, stamp = (m.group(1), m.group(2)) if m else (None, None)
+        try:
+            t = dt.datetime.strptime(stamp, "%Y_%m_%d_%H_%M") if stamp else None
+        except ValueError:
+            t = None
+        if not m:
+            v = "bad_name"
+        elif t is None:
+            v = "bad_datetime"
+        elif t.date() != dt.date(2024, 2, 10):
+            v = "not_today"
+        else:
+            v = "ok"
+        expected[name] = (prefix, stamp, t, v)
+    got = {r.file_name: (r.prefix, r.stamp, r.file_time, r.verdict) for r in U.upload_name_check(spark, upload_root).collect()}
+    assert got == expected
+
+
+def test_file_stats_match_python_csv(spark, upload_root):
+    from tests.upload_model import records, split_header
+
+    expected = {}
+    for s, r in _arrivals(upload_root).items():
+        body = r["body"] or b""
+        header, data = split_header(records(body))
+        cell = header[0].strip().lower() if header else None
+        n = sum(1 for rec in data if rec and rec[0].strip())
+        expected[s] = (r["key"].split("/")[-1], cell, len(data), n, len(body))
+    got = {
+        r.sequencer: (r.file_name, r.header_cell, r.records, r.data_rows, r.bytes)
+        for r in U.upload_file_stats(spark, upload_root).collect()
+    }
+    assert got == expected
+
+
+def test_daily_summary_adds_up_the_verdicts(spark, upload_root):
+    expected = {}
+    for r in _arrivals(upload_root).values():
+        name = r["key"].split("/")[-1]
+        status, n = verdict(name, r["body"] or b"", "2024-02-10", 1000)
+        k = (r["event_time"].astimezone(dt.timezone.utc).date(), status)
+        files, rows = expected.get(k, (0, 0))
+        expected[k] = (files + 1, rows + n)
+    got = {(r.day, r.job_status): (r.files, r.rows) for r in U.upload_daily_summary(spark, upload_root).collect()}
+    assert got == expected
+
+
+def test_unknown_contracts_are_upload_ids_missing_from_the_crm(spark, upload_root):
+    from collections import Counter
+
+    known = {r["id"] for r in pq.read_table(f"{upload_root}/crm_contract.parquet", columns=["id"]).to_pylist()}
+    counts = Counter((r.file_name, r.contractid) for r in U.upload_rows(spark, upload_root).collect())
+    expected = {k: n for k, n in counts.items() if k[1] not in known}
+    got = {(r.file_name, r.contractid): r.occurrences for r in U.upload_unknown_contracts(spark, upload_root).collect()}
+    assert got == expected
