@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riparo import config as C
 from riparo.plans.export import snapshots as X
-from riparo.plans.repair import feeds, jobs
+from riparo.plans.repair import feeds, jobs, workflow
 from riparo.plans.repair import rules as R
 from riparo.sources.tables import read_table
 
@@ -82,3 +82,20 @@ def test_snapshot_export_reports_every_chosen_table_with_its_rows(spark, root):
     for r in report:
         assert r.rows == read_table(spark, root, r.table_name).count()
         assert spark.read.parquet(r.path).count() == r.rows
+
+
+def test_workflow_closes_every_started_run_and_its_write_back_sticks(spark, root):
+    out = tempfile.mkdtemp(prefix="riparo-flow-")
+    report = {r.automation_name: r for r in workflow.repair_workflow(spark, root, out_root=out).collect()}
+    assert set(report) == set(C.AUTOMATIONS)
+    tables = R.crm_tables(spark, root)
+    for name, rule in C.AUTOMATIONS.items():
+        r = report[name]
+        assert r.feed_rows == R.run_rule(rule, tables, C.DEFAULT_AS_OF).count()
+        if r.feed_rows:
+            assert r.status == C.LEDGER_COMPLETED and r.execution_id is not None
+    patched = dict(tables)
+    patched["crm_asset"] = spark.read.parquet(f"{out}/crm/activation_date_fix/crm_asset")
+    assert R.run_rule("activation_date_backfill", patched, C.DEFAULT_AS_OF).where(
+        F.col("date_to_update").isNotNull()
+    ).count() == 0
