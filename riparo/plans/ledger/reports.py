@@ -253,8 +253,8 @@ def run_ledger_close(spark: SparkSession, root: str, out_root: str | None = None
     """
     cat = Catalog(spark, root)
     out_root = (out_root or run_dir(spark, "ledger_close")).rstrip("/")
-    logs = ErrorLogs(cat.object_put)
-    counts = logs.counts().checkpoint(eager=True)
+    logs = ErrorLogs(cat.object_put).checkpointed()
+    counts = logs.counts()
     nxt = close_ledger(cat.run_ledger, cat.writeback_execution, counts)
     nxt.write.mode("errorifexists").parquet(f"{out_root}/run_ledger")
     state = spark.read.parquet(f"{out_root}/run_ledger")

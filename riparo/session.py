@@ -47,14 +47,19 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the jobs need to an existing session."""
+    """Apply the runtime settings the jobs need to an existing session.
+
+    Also points ``checkpoint()`` at the shared folder the session names in
+    ``spark.checkpoint.dir`` (a fresh temporary one on a local master only).
+    """
     for key, value in JOB_CONF.items():
         spark.conf.set(key, value)
     ship_package(spark)
+    checkpoint_dir(spark, required=False)
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
+def checkpoint_dir(spark: SparkSession, required: bool = True) -> str | None:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a local master with no folder set, a fresh temporary folder is used so
@@ -69,6 +74,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     )
     if not configured:
         if not sc.master.startswith("local"):
+            if not required:
+                return None
             raise RuntimeError(
                 "spark.checkpoint.dir must name a folder shared by all executors"
             )
