@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riparo import config as C
 from riparo.functions.dates import as_of_text
-from riparo.functions.text import join_empty, token
+from riparo.functions.text import token
 from riparo.operators.latest import pick_top
 from riparo.operators.numbering import number_rows
 from riparo.operators.sizing import broadcast_if_small
