@@ -51,11 +51,6 @@ def later_of(a: Column, b: Column) -> Column:
     return F.when(a.isNotNull() & b.isNotNull(), F.greatest(a, b))
 
 
-def day_start(as_of: str | datetime, days_back: int = 0) -> Column:
-    """Midnight of the ``as_of`` date minus ``days_back`` days, as a date."""
-    return F.date_sub(F.to_date(as_of_ts(as_of)), days_back)
-
-
 def whole_units_between(start: Column, end: Column, unit_seconds: int) -> Column:
     """Whole units (hours, days, ...) from ``start`` to ``end``, rounded down."""
     micros = F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))

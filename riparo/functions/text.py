@@ -15,16 +15,6 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def concat_empty(*cols: Column | str) -> Column:
-    """Concatenate with NULL treated as the empty string."""
-    return F.concat(*[F.coalesce(_c(c).cast("string"), F.lit("")) for c in cols])
-
-
-def join_empty(delimiter: str, *cols: Column | str) -> Column:
-    """Join values with ``delimiter``; a NULL keeps its slot as an empty field."""
-    return F.concat_ws(delimiter, *[F.coalesce(_c(c).cast("string"), F.lit("")) for c in cols])
-
-
 def strip_space(col: Column | str) -> Column:
     """Remove leading and trailing white space, tabs and line breaks included."""
     return F.regexp_replace(_c(col), _STRIP_PATTERN, "")

@@ -257,10 +257,6 @@ def activation_date_backfill(
     return out.dropDuplicates(["assetid"])
 
 
-def activation_feed(audit: DataFrame) -> DataFrame:
-    return audit.select(*ACTIVATION_FEED_COLUMNS)
-
-
 # ------------------------------------------------- ceased contracts (P2, P3)
 
 

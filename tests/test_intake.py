@@ -172,3 +172,20 @@ def test_unknown_contracts_are_upload_ids_missing_from_the_crm(spark, upload_roo
     expected = {k: n for k, n in counts.items() if k[1] not in known}
     got = {(r.file_name, r.contractid): r.occurrences for r in U.upload_unknown_contracts(spark, upload_root).collect()}
     assert got == expected
+
+
+def test_quarantine_copies_hold_the_rejected_bytes(spark, upload_root):
+    import os
+    import tempfile
+
+    store = tempfile.mkdtemp(prefix="riparo-quarantine-")
+    outcomes = U.copy_quarantined(spark, upload_root, store).collect()
+    moves = {r.source_key: r.target_key for r in U.quarantine_uploads(spark, upload_root).collect()}
+    assert sorted(r.source_key for r in outcomes) == sorted(moves)
+    bodies = {r["key"]: r["body"] for r in _arrivals(upload_root).values()}
+    for r in outcomes:
+        assert r.outcome == "transferred"
+        assert r.target_path == f"{store}/{moves[r.source_key]}"
+        with open(r.target_path, "rb") as fh:
+            assert fh.read() == bodies[r.source_key]
+    assert not [n for _, _, files in os.walk(store) for n in files if n.endswith(".part")]

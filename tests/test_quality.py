@@ -51,3 +51,15 @@ def test_approximate_counts_are_exact_when_small_and_close_when_large(spark, roo
             if limit > n and n < 100:
                 assert approx[k] == n
             assert abs(approx[k] - n) <= 0.05 * n
+
+
+def test_date_quarantine_table_holds_every_invalid_value(spark, odd_root, scratch):
+    counts = {
+        (r.table_name, r.column_name): r.invalid
+        for r in Q.quarantine_bad_dates(spark, odd_root, out_root=scratch).collect()
+    }
+    expected = {
+        (r.table_name, r.column_name): r.n
+        for r in Q.crm_date_validation(spark, odd_root).groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    assert counts == expected
