@@ -47,7 +47,7 @@ def value_shape(value: Column) -> Column:
     s = F.regexp_replace(value, r"\p{Lu}+", "A")
     s = F.regexp_replace(s, r"\p{Ll}+", "a")
     s = F.regexp_replace(s, r"\p{Nd}+", "9")
-    return F.when(value.isNull(), F.lit("<null>")).when(value == "", F.lit("<empty>")).otherwise(F.substring(s, 1, 40))
+    return F.when(value.isNull(), F.lit("<null>")).when(value == "", F.lit("<empty>")).otherwise(s)
 
 
 def record_tokens(df: DataFrame, keys: list[str]) -> DataFrame:

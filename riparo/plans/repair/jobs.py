@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import traceback
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -182,7 +183,6 @@ def repair_until_stable(
     root: str,
     as_of: str = C.DEFAULT_AS_OF,
     out_root: str | None = None,
-    max_rounds: int = 100,
 ) -> DataFrame:
     """Apply all four repairs round after round until a round changes nothing.
 
@@ -195,7 +195,7 @@ def repair_until_stable(
     for name in ("crm_asset", "crm_contact", "crm_contract"):
         state[name] = state[name].dropDuplicates(["id"])
     report = []
-    for rnd in range(1, max_rounds + 1):
+    for rnd in count(1):
         feeds = {d: R.run_rule(rule, state, as_of).checkpoint(eager=True) for d, rule in ROUND_RULES.items()}
         asset = apply_feed("activation_date_backfill", state["crm_asset"], feeds["activation_date"])
         asset = apply_feed("asset_termination", asset, feeds["asset_termination"])
@@ -218,6 +218,4 @@ def repair_until_stable(
         state = nxt
         if total_changed == 0:
             break
-    else:
-        raise RuntimeError(f"repairs did not settle within {max_rounds} rounds")
     return spark.createDataFrame(report, "round int, defect string, feed_rows bigint, changed bigint")

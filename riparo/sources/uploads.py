@@ -28,6 +28,7 @@ def _split_records(body: bytes | None) -> list[list[str]]:
     if body is None:
         return []
     text = bytes(body).decode("utf-8", errors="replace")
+    csv.field_size_limit(max(len(text), 131_072))  # one cell may be as long as its file
     return [list(r) for r in csv.reader(io.StringIO(text, newline=""))]
 
 

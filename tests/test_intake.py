@@ -189,3 +189,11 @@ def test_quarantine_copies_hold_the_rejected_bytes(spark, upload_root):
         with open(r.target_path, "rb") as fh:
             assert fh.read() == bodies[r.source_key]
     assert not [n for _, _, files in os.walk(store) for n in files if n.endswith(".part")]
+
+
+def test_long_cells_and_open_quotes_stay_readable():
+    from riparo.sources.uploads import _split_records
+
+    long = "x" * 200_000
+    assert _split_records(f"id,{long}\n1,2\n".encode()) == [["id", long], ["1", "2"]]
+    assert _split_records(f'id\n"{long}'.encode()) == [["id"], [long]]
