@@ -7,9 +7,11 @@ from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from riparo.llm.words import rows_of
 from riparo.session import prepare
@@ -198,3 +200,40 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),
     )
+
+
+@F.pandas_udf(StringType())
+def _without(texts: pd.Series, spans: pd.Series) -> pd.Series:
+    """Texts with the given word spans cut out; null where there are none to cut."""
+    out = []
+    for text, cuts in zip(texts, spans, strict=True):
+        if text is None:
+            out.append(None)
+            continue
+        places = [m.span() for m in WORD.finditer(text.translate(LOWER))]
+        parts, at = [], 0
+        for first, end in sorted(tuple(c) for c in cuts):
+            parts.append(text[at : max(at, places[first][0])])
+            at = max(at, places[end - 1][1])
+        out.append("".join([*parts, text[at:]]))
+    return pd.Series(out, dtype=object)
+
+
+def cut_phrases(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
+    """``docs`` without the passages of ``items``; documents left without words go.
+
+    Texts without such passages stay as they are, null and empty ones included.
+    Rows with a null doc_id are left alone.  Rows that share a doc_id are cut
+    by what was found in any of them, so ids should be unique.
+    """
+    spans = None
+    for part in phrase_spans(docs, items, window):
+        part = part.where("size(spans) > 0").select(F.col("doc_id").alias("_doc"), "spans")
+        spans = part if spans is None else spans.union(part)
+    spans = spans.groupBy("_doc").agg(F.flatten(F.collect_list("spans")).alias("_spans"))
+    found = docs.join(spans, F.col("doc_id") == F.col("_doc"), "left")
+    dirty = F.col("_spans").isNotNull()
+    found = found.withColumn("_cut", _without(F.when(dirty, F.col("text")), F.col("_spans")))
+    return found.where(~dirty | F.col("_cut").rlike(r"[\p{L}\p{N}]")).select(
+        *(F.when(dirty, F.col("_cut")).otherwise(F.col("text")).alias(c) if c == "text" else F.col(c) for c in docs.columns)
+    )

@@ -36,3 +36,12 @@ def test_odd_texts_and_short_items(spark):
     got = {r.doc_id: (r.spans, r.items) for r in phrases.phrase_spans(docs, items)[0].collect()}
     assert got == {1: ([], []), 2: ([], []), 3: ([[0, 4]], ["1"]), 4: ([[0, 1]], ["3"]), 5: ([], [])}
     assert all(not r.items for r in phrases.phrase_spans(docs, items.limit(0))[0].collect())
+
+
+def test_passages_are_cut_out_of_texts(spark):
+    leak = "one two three four five six seven eight nine ten eleven"
+    rows = [(1, f"Before: {leak.upper()}, after."), (2, leak), (3, None), (4, ""), (5, "clean text"), (None, leak)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(7, leak), (8, None)], "item_id long, text string")
+    got = {r.doc_id: r.text for r in phrases.cut_phrases(docs, items).collect()}
+    assert got == {1: "Before: , after.", 3: None, 4: "", 5: "clean text", None: leak}
