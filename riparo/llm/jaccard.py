@@ -20,13 +20,15 @@ from riparo.llm.words import mix, rows_of, window_hashes, word_hashes
 from riparo.session import prepare
 
 FREQUENT = 1 << 17
-LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
 
-def shingle_set(text: str | None, length: int) -> np.ndarray:
-    """Sorted hashes of the distinct shingles; a shorter text is one shingle."""
-    words = word_hashes((text or "").translate(LOWER))
-    return np.unique(window_hashes(words, min(length, len(words)) or 1, min(length, len(words))))
+def shingle_sets(rows: list[dict], length: int) -> list[np.ndarray]:
+    """Per row the sorted hashes of its distinct shingles; a shorter text is one shingle."""
+    out = []
+    for words in word_hashes([r["text"] for r in rows], lower=True):
+        size = min(length, len(words))
+        out.append(np.unique(window_hashes(words, max(size, 1), size)))
+    return out
 
 
 def _frequent(docs: DataFrame, length: int) -> np.ndarray:
@@ -47,9 +49,9 @@ def _frequent(docs: DataFrame, length: int) -> np.ndarray:
             )
 
         for rows in rows_of(batches):
-            for r in rows:
-                held.append(shingle_set(r["text"], length))
-                size += len(held[-1])
+            for found in shingle_sets(rows, length):
+                held.append(found)
+                size += len(found)
                 if size > 4_000_000:
                     yield flush()
                     held, size = [], 0
@@ -85,8 +87,7 @@ def jaccard_groups(docs: DataFrame, length: int = 4, percent: int = 85) -> DataF
         known, rank = shared.value
         for rows in rows_of(batches):
             out = []
-            for r in rows:
-                found = shingle_set(r["text"], length)
+            for r, found in zip(rows, shingle_sets(rows, length), strict=True):
                 n = len(found)
                 first = n - (percent * n + 99) // 100 + 1 if n else 0
                 late = np.zeros(n, np.int64)
@@ -132,7 +133,7 @@ def jaccard_groups(docs: DataFrame, length: int = 4, percent: int = 85) -> DataF
                 [
                     pa.array([r["doc_id"] for r in rows], pa.int64()),
                     pa.array(
-                        [shingle_set(r["text"], length).view(np.int64) for r in rows],
+                        [x.view(np.int64) for x in shingle_sets(rows, length)],
                         pa.list_(pa.int64()),
                     ),
                 ],

@@ -59,9 +59,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     def halves(batches):
         for rows in rows_of(batches):
             ids, keys = [], []
-            for r in rows:
+            for r, words in zip(rows, word_hashes([r["text"] for r in rows]), strict=True):
                 if r["doc_id"] is not None:
-                    got = _sampled(word_hashes(r["text"]), half, window)
+                    got = _sampled(words, half, window)
                     ids.append(np.full(len(got), r["doc_id"], np.int64))
                     keys.append(got.view(np.int64))
             if ids:
@@ -76,8 +76,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     def extended(batches):
         for rows in rows_of(batches):
             out = [[], [], [], []]
-            for r in rows:
-                words = word_hashes(r["text"])
+            for r, words in zip(rows, word_hashes([r["text"] for r in rows]), strict=True):
                 near = np.isin(
                     window_hashes(words, half), np.array(r["halves"], np.int64).view(np.uint64)
                 )

@@ -22,11 +22,18 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash for each white-space separated word of ``text``; null has none."""
-    data = np.frombuffer((text or "").encode(), np.uint8)
+def word_hashes(texts: list[str | None], lower: bool = False) -> list[np.ndarray]:
+    """Per text a 64-bit hash for each white-space separated word; null has none.
+
+    ``lower`` takes A-Z for a-z.  Texts are hashed together, which spares short
+    ones the cost of a call each.
+    """
+    raw = [(t or "").encode() for t in texts]
+    data = np.frombuffer(b" ".join(raw), np.uint8)
     if not len(data):
-        return np.empty(0, np.uint64)
+        return [np.empty(0, np.uint64) for _ in texts]
+    if lower:
+        data = data + np.uint8(32) * ((data >= 65) & (data <= 90))
     inside = np.concatenate(([False], ~_SPACE[data], [False]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
@@ -38,7 +45,8 @@ def word_hashes(text: str | None) -> np.ndarray:
         out[live] ^= out[live] >> np.uint64(29)
         at += 1
         live = live[ends[live] - starts[live] > at]
-    return mix(out)
+    begins = np.cumsum([len(r) + 1 for r in raw])[:-1]
+    return np.split(mix(out), np.searchsorted(starts, begins))
 
 
 def window_hashes(words: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
