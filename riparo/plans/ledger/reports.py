@@ -13,7 +13,7 @@ from riparo.functions.dates import as_of_ntz, as_of_text, whole_units_between
 from riparo.operators.latest import pick_top
 from riparo.operators.numbering import number_rows
 from riparo.session import run_dir
-from riparo.sources.error_logs import ErrorLogs
+from riparo.sources.error_logs import ErrorLogs, error_log_objects
 from riparo.sources.tables import Catalog
 
 FLAT_COLUMNS = ["executionId", "object_key", "line_no", "detail_no", "error_no", "field", "value"]
@@ -253,7 +253,10 @@ def run_ledger_close(spark: SparkSession, root: str, out_root: str | None = None
     """
     cat = Catalog(spark, root)
     out_root = (out_root or run_dir(spark, "ledger_close")).rstrip("/")
-    logs = ErrorLogs(cat.object_put).checkpointed()
+    finished = run_execution(cat.writeback_execution).where(F.col("executionStatus") != C.EXECUTION_IN_PROGRESS)
+    open_runs = cat.run_ledger.where(F.col("status") == C.LEDGER_STARTED).select(F.col("id").alias("ledger_id"))
+    closable = finished.join(open_runs, "ledger_id", "left_semi")
+    logs = ErrorLogs(objects=error_log_objects(cat.object_put, executions=closable)).checkpointed()
     counts = logs.counts()
     nxt = close_ledger(cat.run_ledger, cat.writeback_execution, counts)
     nxt.write.mode("errorifexists").parquet(f"{out_root}/run_ledger")

@@ -225,15 +225,13 @@ def activation_date_backfill(
         F.col("vlocity_cmt__activationdate__c").alias("asset_activ_date"),
         F.col("createddate").alias("asset_createddate"),
     )
-    c = (
-        contract.where(F.col("status") == C.ATTIVO)
-        .select(
-            F.col("id").alias("contract_id"),
-            F.col("recordtypeid"),
-            F.col("order_number__c").alias("order_number"),
-            F.col("startdate").alias("contract_startdate"),
-        )
-        .dropDuplicates(["contract_id"])
+    # Repeated contracts stay here: the last step leaves one row per asset, and a
+    # plain scan on both sides lets adaptive execution split a very large contract.
+    c = contract.where(F.col("status") == C.ATTIVO).select(
+        F.col("id").alias("contract_id"),
+        F.col("recordtypeid"),
+        F.col("order_number__c").alias("order_number"),
+        F.col("startdate").alias("contract_startdate"),
     )
     rt = record_types(recordtype).where(F.col("rt_name").isin(*C.PRODUCT_LINES_REPAIRED))
     joined = (
@@ -377,10 +375,19 @@ def asset_termination(
     BB contracts terminate their TELCO assets on the BB-side order date; TV and
     MA contracts terminate assets whose spec is neither TELCO nor LLAMA (or is
     missing) on the TV-side date.  A missing order leaves the date NULL.
+    Such an asset is chargeable, so its contract needs no test of its own.
     """
-    summary = ceased_contract_summary(contract, asset, recordtype, order).select(
-        "contratto_id", "recordtypename__c", "createddate_tv", "createddate_bb"
+    c = _ceased_contracts(contract, recordtype)
+    wide = latest_orders_wide(order)
+    dated = c.join(wide, c.contratto_id == wide.contract_id, "left").select(
+        "contratto_id",
+        "recordtypename__c",
+        iso_ms(_side("tv", "created_ts")).alias("createddate_tv"),
+        iso_ms(_side("bb", "created_ts")).alias("createddate_bb"),
     )
+    # Dealt by another key first, so that the join shuffles both sides itself and
+    # adaptive execution can split a contract that owns a large share of the assets.
+    dated = dated.repartition(F.xxhash64("contratto_id"))
     spec = F.col("rootproductspec__c")
     cand = asset.where(
         (F.col("status") == C.ATTIVO) & is_chargeable(F.col("productcode"), C.FEE_CODES_TERMINATION)
@@ -389,7 +396,7 @@ def asset_termination(
     bb_match = (line == "BB") & (spec == "TELCO")
     tv_match = line.isin("TV", "MA") & (~spec.isin("TELCO", "LLAMA") | spec.isNull())
     joined = cand.join(
-        summary,
+        dated,
         (F.col("childcontract__c") == F.col("contratto_id")) & (bb_match | tv_match),
     )
     date = F.when(line == "BB", F.col("createddate_bb")).otherwise(F.col("createddate_tv"))

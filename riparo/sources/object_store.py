@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riparo.operators.latest import pick_top
+from riparo.operators.sizing import broadcast_if_small
+from riparo.session import checkpoint_dir
 
 
 def in_folder(object_put: DataFrame, bucket: str, prefix: str = "") -> DataFrame:
@@ -55,14 +57,18 @@ def latest_bodies(object_put: DataFrame, keys: DataFrame) -> DataFrame:
     """(bucket, key, sequencer, event_time, body) of the current version of each
     (bucket, key) in ``keys``.
 
-    The latest version is chosen on metadata only, and bodies are read just
-    for the winners, so payload bytes are not shuffled by the ranking.
+    The latest version is chosen on metadata only.  Other bodies are left out
+    before any shuffle, provided the list of winners is small enough to broadcast.
     """
     meta = object_put.select("bucket", "key", "sequencer", "event_time").join(
         keys.select("bucket", "key").distinct(), ["bucket", "key"], "left_semi"
     )
     winners = pick_top(meta, ["bucket", "key"], [F.col("event_time"), F.col("sequencer")], ["sequencer", "event_time"])
-    bodies = object_put.select("sequencer", "body").dropDuplicates(["sequencer"])
+    checkpoint_dir(object_put.sparkSession)
+    winners = winners.checkpoint()
+    bodies = object_put.select("sequencer", "body").join(
+        broadcast_if_small(winners.select("sequencer")), "sequencer", "left_semi"
+    ).dropDuplicates(["sequencer"])
     return winners.join(bodies, "sequencer").select("bucket", "key", "sequencer", "event_time", "body")
 
 
