@@ -192,6 +192,30 @@ def upload_rows(spark: SparkSession, root: str, as_of: str = C.DEFAULT_AS_OF, ro
     return accepted_rows(_verdicts(spark, root, as_of, row_limit))
 
 
+def conflicting_instructions(rows: DataFrame) -> DataFrame:
+    """Contracts that upload records (sequencer, contractid, cells) target with different instructions.
+
+    An instruction is the list of cells after the first.  Equal ones are
+    counted together first, so a contract named very often costs no task more.
+    """
+    rest = F.slice("cells", F.lit(2), F.greatest(F.size("cells") - 1, F.lit(0)))
+    each = rows.groupBy("contractid", rest.alias("instruction"), "sequencer").agg(F.count("*").alias("n"))
+    return (
+        each.groupBy("contractid")
+        .agg(
+            F.count_distinct("instruction").alias("instructions"),
+            F.sum("n").alias("records"),
+            F.count_distinct("sequencer").alias("uploads"),
+        )
+        .where("instructions > 1")
+    )
+
+
+def repricing_conflicts(spark: SparkSession, root: str, as_of: str = C.DEFAULT_AS_OF, row_limit: int = C.DEFAULT_ROW_LIMIT) -> DataFrame:
+    """Contracts that accepted uploads would reprice in more than one way."""
+    return conflicting_instructions(upload_rows(spark, root, as_of, row_limit))
+
+
 def upload_unknown_contracts(spark: SparkSession, root: str, as_of: str = C.DEFAULT_AS_OF, row_limit: int = C.DEFAULT_ROW_LIMIT) -> DataFrame:
     """Contract ids of accepted uploads that match no CRM contract, per file."""
     cat = Catalog(spark, root)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riparo import config as C
 from riparo.functions.text import short_id
 from riparo.operators.sizing import broadcast_if_small
 from riparo.plans.repair import rules as R
@@ -192,3 +193,35 @@ def approx_ceased_asset_counts(
     return est.join(exact, "contratto_id", "left").select(
         "contratto_id", F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("approx_assets")
     )
+
+
+def status_conflicts(contract: DataFrame, recordtype: DataFrame, order: DataFrame) -> DataFrame:
+    """Contracts whose status contradicts their latest lifecycle order.
+
+    Only a completed order for the contract's own product line counts; when
+    the latest is another, no older one takes its place.
+    """
+    c = contract.where(F.col("status").isin(C.ATTIVO, C.CESSATO)).select("id", "status", "recordtypeid")
+    c = c.dropDuplicates(["id"]).join(R.record_types(recordtype), F.col("recordtypeid") == F.col("rt_id"))
+    latest = R.latest_orders_any_side(order).where(F.col("status").isin(*C.COMPLETED_STATUSES)).select(
+        "contract_id",
+        F.col("id").alias("order_id"),
+        F.col("type").alias("order_type"),
+        F.col("createddate").alias("order_createddate"),
+        "offertype__c",
+    )
+    reconnected = F.col("order_type") == C.RECONNECTION_TYPE
+    conflict = F.when((F.col("status") == C.ATTIVO) & ~reconnected, "active_after_closure").when(
+        (F.col("status") == C.CESSATO) & reconnected, "ceased_after_reconnection"
+    )
+    return (
+        c.join(latest, (c.id == latest.contract_id) & (F.col("offertype__c") == F.col("rt_name")))
+        .select("id", "status", conflict.alias("conflict"), "order_id", "order_type", "order_createddate")
+        .where("conflict is not null")
+    )
+
+
+def contract_status_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Active contracts that were closed, and ceased ones that were reconnected."""
+    t = R.crm_tables(spark, root)
+    return status_conflicts(t["crm_contract"], t["crm_recordtype"], t["crm_order"])

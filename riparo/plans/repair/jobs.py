@@ -20,7 +20,7 @@ from riparo.functions.dates import as_of_text
 from riparo.operators.patch import changed_keys
 from riparo.plans.repair import rules as R
 from riparo.plans.repair.feeds import FEED_TARGETS, apply_feed
-from riparo.session import run_dir
+from riparo.session import is_dir, run_dir
 from riparo.sinks.csv_files import render_csv_lines, write_lines
 from riparo.sources.tables import read_table
 
@@ -71,10 +71,16 @@ def run_rule_to_files(
     out_root: str,
     as_of: str = C.DEFAULT_AS_OF,
 ) -> dict:
-    """Run one automation; returns its run record (status, total_records, ...)."""
+    """Run one automation; returns its run record (status, total_records, ...).
+
+    Raises FileExistsError when ``out_root`` already holds this run's files.
+    """
     if automation_name not in C.AUTOMATIONS:
         raise ValueError(f"unknown automation: {automation_name}")
     rule = C.AUTOMATIONS[automation_name]
+    for path in (audit_path(out_root, rule, as_of), feed_path(out_root, rule, as_of)):
+        if is_dir(spark, path):
+            raise FileExistsError(path)
     record = {"automation_name": automation_name}
     try:
         rows = R.run_rule(rule, tables, as_of).checkpoint(eager=True)
@@ -127,14 +133,21 @@ def open_runs(
     as_of: str = C.DEFAULT_AS_OF,
     out_root: str | None = None,
 ) -> tuple[list[dict], DataFrame, DataFrame]:
-    """Run automations, append their ledger rows; returns (records, ledger read, new rows)."""
+    """Run automations, append their ledger rows; returns (records, ledger read, new rows).
+
+    New ids follow those of the ledger and of earlier runs into ``out_root``.
+    """
     out_root = out_root or run_dir(spark, "repair")
     tables = R.crm_tables(spark, root)
     ledger = read_table(spark, root, "run_ledger")
     records = [run_rule_to_files(spark, tables, n, out_root, as_of) for n in automation_names]
-    last = ledger.agg(F.max("id")).first()[0]
+    appended = f"{out_root.rstrip('/')}/run_ledger_appended"
+    ids = ledger.select("id")
+    if is_dir(spark, appended):
+        ids = ids.union(spark.read.schema(LEDGER_SCHEMA).parquet(appended).select("id"))
+    last = ids.agg(F.max("id")).first()[0]
     new = ledger_rows(spark, records, int(last or 0) + 1, as_of)
-    new.write.mode("append").parquet(f"{out_root.rstrip('/')}/run_ledger_appended")
+    new.write.mode("append").parquet(appended)
     return records, ledger, new
 
 

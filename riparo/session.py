@@ -93,3 +93,15 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under the shared folder."""
     return work_dir(spark, name, uuid.uuid4().hex)
+
+
+def file_system(spark: SparkSession, path: str):
+    """``path`` and the file system it names, whatever its scheme."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    p, fs = file_system(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
