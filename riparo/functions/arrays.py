@@ -1,0 +1,13 @@
+"""Column expressions over arrays."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, though lambdas in ``body`` use it."""
+    return F.transform(F.array(value), body)[0]

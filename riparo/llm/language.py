@@ -10,17 +10,20 @@ from __future__ import annotations
 
 import html
 import re
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riparo.functions.arrays import let
 from riparo.llm.words import rows_of
 from riparo.session import prepare
 
 CLASSES = 1 << 15
-LANGUAGES = 100
+#: Languages that a task counts before it passes its counts on, which bounds its memory.
+HELD = 100
 PIECE = 1 << 20
 #: Trigrams overlap, so that each is about a third of an independent observation.
 OVERLAP = 3.0
@@ -36,40 +39,70 @@ def _grams(text: str | None) -> np.ndarray:
     return mixed >> np.uint32(17)
 
 
-def learn(docs: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages and log trigram shares, counted over all labelled (text, lang) rows.
+class Model(NamedTuple):
+    """Log trigram shares per language, held only for trigrams that it has.
 
-    At most ``LANGUAGES`` labels, the most frequent ones, are languages.
+    ``unseen`` is each language's log share of any other trigram.  What class c
+    adds to that stands at ``starts[c]`` to ``starts[c + 1]``, as the language's
+    place in ``known`` (``at``) and the amount (``more``).
     """
-    labels = docs.where("lang is not null").groupBy("lang").count()
-    known = [r.lang for r in labels.orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()]
+
+    known: list[str]
+    unseen: np.ndarray
+    starts: np.ndarray
+    at: np.ndarray
+    more: np.ndarray
+
+    def score(self, grams: np.ndarray) -> np.ndarray:
+        """Log likelihood of the trigram classes in every language."""
+        counts = np.bincount(grams, minlength=CLASSES)
+        some = np.flatnonzero(counts)
+        begin, size = self.starts[some], self.starts[some + 1] - self.starts[some]
+        each = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+        added = self.more[each] * np.repeat(counts[some], size)
+        return len(grams) * self.unseen + np.bincount(self.at[each], added, len(self.known))
+
+
+def learn(docs: DataFrame) -> Model:
+    """Every label of the (text, lang) rows as a language, with its trigram shares."""
+    known = sorted(r.lang for r in docs.where("lang is not null").select("lang").distinct().collect())
 
     def counted(batches):
         held: dict[str, np.ndarray] = {}
+
+        def passed_on():
+            for lang, counts in held.items():
+                at = np.flatnonzero(counts)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(at), pa.string()), pa.array(at), pa.array(counts[at])],
+                    ["lang", "gram", "n"],
+                )
+            held.clear()
+
         for rows in rows_of(batches):
             for r in rows:
+                if r["lang"] not in held and len(held) == HELD:
+                    yield from passed_on()
                 counts = held.setdefault(r["lang"], np.zeros(CLASSES, np.int64))
                 counts += np.bincount(_grams(r["text"]), minlength=CLASSES)
-        for lang, counts in held.items():
-            at = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(at), pa.string()), pa.array(at), pa.array(counts[at])],
-                ["lang", "gram", "n"],
-            )
+        yield from passed_on()
 
     found = (
-        docs.where(F.col("lang").isin(known))
+        docs.where("lang is not null")
         .select("lang", "text")
         .mapInArrow(counted, "lang string, gram long, n long")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
         .toPandas()
+        .sort_values(["gram", "lang"])
     )
-    known.sort()
-    table = np.full((len(known), CLASSES), 0.5)
-    for lang, part in found.groupby("lang"):
-        table[known.index(lang), part["gram"].to_numpy(int)] += part["n"].to_numpy()
-    return known, np.log(table / table.sum(axis=1, keepdims=True))
+    place = {lang: k for k, lang in enumerate(known)}
+    at = found["lang"].map(place).to_numpy(np.int32)
+    n = found["n"].to_numpy(float)
+    # Half an occurrence more for every class, so that none is impossible.
+    unseen = np.log(0.5 / (np.bincount(at, n, len(known)) + 0.5 * CLASSES))
+    starts = np.searchsorted(found["gram"].to_numpy(int), np.arange(CLASSES + 1))
+    return Model(known, unseen, starts, at, np.log((n + 0.5) / 0.5).astype(np.float32))
 
 
 def _shares(rows: DataFrame, by: list[str]) -> DataFrame:
@@ -77,7 +110,7 @@ def _shares(rows: DataFrame, by: list[str]) -> DataFrame:
     return rows.groupBy(*by, "at").agg(F.sum("p").alias("n"))
 
 
-def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], strength: float = 5.0) -> DataFrame:
+def identify(docs: DataFrame, model: Model, strength: float = 5.0) -> DataFrame:
     """(id, language, probability) for rows of (id, text, declared, host, suffix).
 
     ``strength`` is how many documents a wider group's mix counts for in the
@@ -85,10 +118,10 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], strength: flo
     A text without letters has no language and probability 0; without any
     known language that holds for all.  Rows that share an id stay separate.
     """
-    known, table = model
+    known = model.known
     if not known:
         return docs.select("id", F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("probability"))
-    shared = docs.sparkSession.sparkContext.broadcast(table.astype(np.float32).T.copy())
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches):
         for rows in rows_of(batches, 100):
@@ -97,9 +130,7 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], strength: flo
                 grams = _grams(r["text"])
                 score = np.zeros(len(known))
                 for at in range(0, len(grams), PIECE):
-                    counts = np.bincount(grams[at : at + PIECE], minlength=CLASSES)
-                    some = np.flatnonzero(counts)
-                    score += counts[some] @ shared.value[some]
+                    score += shared.value.score(grams[at : at + PIECE])
                 score /= OVERLAP
                 out.append(score - score.max() if len(grams) else None)
             yield pa.RecordBatch.from_arrays(
@@ -118,10 +149,13 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], strength: flo
     ).checkpoint()
 
     def softmax(scores: Column) -> Column:
-        top = F.array_max(scores)
-        powers = F.transform(scores, lambda s: F.exp(s - top))
-        whole = F.aggregate(powers, F.lit(0.0), lambda a, p: a + p)
-        return F.transform(powers, lambda p: p / whole)
+        def shares(powers: Column) -> Column:
+            whole = F.aggregate(powers, F.lit(0.0), lambda a, p: a + p)
+            return let(whole, lambda w: F.transform(powers, lambda p: p / w))
+
+        return let(
+            scores, lambda v: let(F.array_max(v), lambda top: let(F.transform(v, lambda s: F.exp(s - top)), shares))
+        )
 
     soft = text.where("score is not null").select("declared", "host", "suffix", F.posexplode(softmax(F.col("score"))).alias("at", "p"))
     cells = _shares(soft, ["declared", "host", "suffix"]).withColumnRenamed("n", "p").checkpoint()
@@ -139,7 +173,7 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], strength: flo
 
     def smoothed(counts: str, wider: Column) -> Column:
         whole = F.aggregate(counts, F.lit(0.0), lambda a, n: a + n)
-        return F.zip_with(counts, wider, lambda n, w: (n + strength * w) / (whole + strength))
+        return let(whole, lambda all_n: F.zip_with(counts, wider, lambda n, w: (n + strength * w) / (all_n + strength)))
 
     # How often texts of a language carry the label, shrunk to a label that says nothing.
     told = F.zip_with("n_declared", each, lambda n, all_n: (n + 0.01) / (all_n + 1))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from riparo.llm.language import identify, learn
@@ -36,3 +38,16 @@ def test_label_and_host_decide_where_the_text_does_not(spark):
     assert got == {**{r[0]: r[2] for r in rows}, 90: "bb", 91: "aa", 92: None, 93: None}
     assert identify(_rows(docs.limit(0), F.col("lang")), model).count() == 0
     assert identify(_rows(more, F.col("lang")), learn(docs.limit(0))).where("language is null").count() == 4
+
+
+def test_rare_languages_among_many(spark):
+    # Languages made up for the test; the later ones have fewer documents.
+    draw = random.Random(3)
+    rows = []
+    for k in range(130):
+        words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(12)]
+        for _ in range(3 if k < 100 else 2):
+            rows.append((len(rows), " ".join(draw.choices(words, k=60)), f"x-{k:03}", None))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").repartition(2)
+    got = identify(_rows(docs, F.lit(None).cast("string")), learn(docs)).collect()
+    assert {r.id: r.language for r in got} == {r[0]: r[2] for r in rows}
