@@ -245,6 +245,14 @@ def close_ledger(ledger: DataFrame, execution: DataFrame, counts: DataFrame) ->
     )
 
 
+def closing_logs(object_put: DataFrame, execution: DataFrame, ledger: DataFrame) -> ErrorLogs:
+    """Error logs of the finished executions of open ledger rows."""
+    finished = run_execution(execution).where(F.col("executionStatus") != C.EXECUTION_IN_PROGRESS)
+    open_runs = ledger.where(F.col("status") == C.LEDGER_STARTED).select(F.col("id").alias("ledger_id"))
+    closable = finished.join(open_runs, "ledger_id", "left_semi")
+    return ErrorLogs(objects=error_log_objects(object_put, executions=closable)).checkpointed()
+
+
 def run_ledger_close(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Reconcile open ledger rows with finished executions and their error logs.
 
@@ -253,10 +261,7 @@ def run_ledger_close(spark: SparkSession, root: str, out_root: str | None = None
     """
     cat = Catalog(spark, root)
     out_root = (out_root or run_dir(spark, "ledger_close")).rstrip("/")
-    finished = run_execution(cat.writeback_execution).where(F.col("executionStatus") != C.EXECUTION_IN_PROGRESS)
-    open_runs = cat.run_ledger.where(F.col("status") == C.LEDGER_STARTED).select(F.col("id").alias("ledger_id"))
-    closable = finished.join(open_runs, "ledger_id", "left_semi")
-    logs = ErrorLogs(objects=error_log_objects(cat.object_put, executions=closable)).checkpointed()
+    logs = closing_logs(cat.object_put, cat.writeback_execution, cat.run_ledger)
     counts = logs.counts()
     nxt = close_ledger(cat.run_ledger, cat.writeback_execution, counts)
     nxt.write.mode("errorifexists").parquet(f"{out_root}/run_ledger")

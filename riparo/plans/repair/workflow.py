@@ -1,53 +1,44 @@
 """The scheduled repair chain, end to end, as Spark jobs.
 
 For each automation: run the rule and write audit and feed, open a ledger
-row, write the feed back into the CRM tables (the next table states), record
-the write-back as an execution capture, and close the ledger row from it.
-The write-back is the patch application itself, so it finishes in the same
-run; its processed count is the feed's row count and it rejects nothing.
+row, and apply the feed to the CRM tables (the next table states).  Ledger rows
+are then closed from the captured write-back executions and their error logs;
+a run whose execution is not captured or not finished stays open.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riparo import config as C
-from riparo.functions.dates import as_of_text
-from riparo.plans.ledger.reports import close_ledger
+from riparo.plans.ledger.reports import close_ledger, closing_logs
 from riparo.plans.repair import rules as R
 from riparo.plans.repair.feeds import FEED_TARGETS, apply_feed
 from riparo.plans.repair.jobs import _patched_changes, open_runs
 from riparo.session import run_dir
-
-EXECUTION_SCHEMA = (
-    "executionId string, flowName string, ledger_id bigint, executionStatus string, startedAt timestamp, "
-    "lastUpdatedAt timestamp, executionResult struct<recordsProcessed:bigint,bytesProcessed:bigint,putFailuresCount:bigint>"
-)
+from riparo.sources.tables import Catalog
 
 
 def repair_workflow(spark: SparkSession, root: str, as_of: str = C.DEFAULT_AS_OF, out_root: str | None = None) -> DataFrame:
-    """Run the four repairs through write-back and ledger close.
+    """Run the four repairs, apply their feeds and close the runs that are finished.
 
     Returns one row per automation: automation_name, ledger_id, status,
-    feed_rows, changed (records whose stored values the write-back changed),
-    execution_id.
+    feed_rows, changed (records whose stored values the feed changes),
+    execution_id (null while the run is open).
     """
     out_root = (out_root or run_dir(spark, "repair_workflow")).rstrip("/")
     records, ledger, new = open_runs(spark, root, list(C.AUTOMATIONS), as_of, f"{out_root}/runs")
     tables = R.crm_tables(spark, root)
     state = dict(tables)
-    started = dt.datetime.strptime(as_of_text(as_of), "%Y-%m-%d %H:%M:%S").replace(tzinfo=dt.timezone.utc)
-    captures, report = [], []
+    report = []
     new_rows = {r.automation_name: r.id for r in new.select("automation_name", "id").collect()}
     for rec in records:
         name = rec["automation_name"]
         rule = C.AUTOMATIONS[name]
         ledger_id = new_rows[name]
         if rec["status"] != C.LEDGER_STARTED:
-            report.append((name, ledger_id, rec["status"], rec["total_records"] or 0, 0, None))
+            report.append((name, ledger_id, rec["status"], rec["total_records"] or 0, 0))
             continue
         feed = R.run_rule(rule, state, as_of)
         target = FEED_TARGETS[rule][0]
@@ -57,19 +48,17 @@ def repair_workflow(spark: SparkSession, root: str, as_of: str = C.DEFAULT_AS_OF
         nxt = spark.read.parquet(path)
         changed = _patched_changes(rule, state[target], nxt).count()
         state[target] = nxt
-        execution_id = f"wb-{ledger_id}-{started.strftime('%Y%m%d%H%M%S')}"
-        captures.append(
-            (execution_id, name, ledger_id, C.EXECUTION_SUCCESSFUL, started, started, (rec["total_records"], None, 0))
-        )
-        report.append((name, ledger_id, None, rec["total_records"], changed, execution_id))
-    executions = spark.createDataFrame(captures, EXECUTION_SCHEMA)
-    counts = spark.createDataFrame([], "executionId string, failed_records bigint")
+        report.append((name, ledger_id, None, rec["total_records"], changed))
+    cat = Catalog(spark, root)
     full = ledger.select(*new.columns).unionByName(new)
-    closed = close_ledger(full, executions, counts)
+    logs = closing_logs(cat.object_put, cat.writeback_execution, full)
+    closed = close_ledger(full, cat.writeback_execution, logs.counts())
     closed.write.mode("errorifexists").parquet(f"{out_root}/run_ledger")
-    final = spark.read.parquet(f"{out_root}/run_ledger").select("id", F.col("status").alias("final_status"))
+    final = spark.read.parquet(f"{out_root}/run_ledger").select(
+        "id", F.col("status").alias("final_status"), "execution_id"
+    )
     out = spark.createDataFrame(
-        report, "automation_name string, ledger_id bigint, status string, feed_rows bigint, changed bigint, execution_id string"
+        report, "automation_name string, ledger_id bigint, status string, feed_rows bigint, changed bigint"
     )
     return out.join(final, out.ledger_id == final.id, "left").select(
         "automation_name", "ledger_id", F.coalesce("final_status", "status").alias("status"), "feed_rows", "changed", "execution_id"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import glob
 import io
 import os
@@ -84,8 +85,22 @@ def test_snapshot_export_reports_every_chosen_table_with_its_rows(spark, root):
         assert spark.read.parquet(r.path).count() == r.rows
 
 
-def test_workflow_closes_every_started_run_and_its_write_back_sticks(spark, root):
+def test_workflow_closes_runs_from_their_executions_and_its_feeds_stick(spark, root):
     out = tempfile.mkdtemp(prefix="riparo-flow-")
+    given, root = root, tempfile.mkdtemp(prefix="riparo-flow-tables-")
+    for name in os.listdir(given):
+        if name != "writeback_execution.parquet":
+            os.symlink(f"{given}/{name}", f"{root}/{name}")
+    # One run each: successful, rejected as a whole, still running, and not captured.
+    first = read_table(spark, given, "run_ledger").agg(F.max("id")).first()[0] + 1
+    captured = [(C.EXECUTION_SUCCESSFUL, 7), ("Error", 0), (C.EXECUTION_IN_PROGRESS, 0)]
+    at = dt.datetime(2030, 1, 1)
+    spark.createDataFrame(
+        [(f"run-{k}", "flow", first + k, status, at, at, (n, None, 0)) for k, (status, n) in enumerate(captured)],
+        "executionId string, flowName string, ledger_id bigint, executionStatus string, startedAt timestamp, lastUpdatedAt"
+        " timestamp, executionResult struct<recordsProcessed:bigint,bytesProcessed:bigint,putFailuresCount:bigint>",
+    ).write.parquet(f"{root}/writeback_execution.parquet")
+    ends = [(C.LEDGER_COMPLETED, "run-0"), (C.LEDGER_FAILURE, "run-1"), (C.LEDGER_STARTED, None), (C.LEDGER_STARTED, None)]
     report = {r.automation_name: r for r in workflow.repair_workflow(spark, root, out_root=out).collect()}
     assert set(report) == set(C.AUTOMATIONS)
     tables = R.crm_tables(spark, root)
@@ -93,7 +108,7 @@ def test_workflow_closes_every_started_run_and_its_write_back_sticks(spark, root
         r = report[name]
         assert r.feed_rows == R.run_rule(rule, tables, C.DEFAULT_AS_OF).count()
         if r.feed_rows:
-            assert r.status == C.LEDGER_COMPLETED and r.execution_id is not None
+            assert (r.status, r.execution_id) == ends[r.ledger_id - first]
     patched = dict(tables)
     patched["crm_asset"] = spark.read.parquet(f"{out}/crm/activation_date_fix/crm_asset")
     assert R.run_rule("activation_date_backfill", patched, C.DEFAULT_AS_OF).where(
