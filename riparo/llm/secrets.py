@@ -12,12 +12,22 @@ ASSIGN = (
 )
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
-CANDIDATE = r"[A-Za-z0-9+/_=-]{24,}"
 # Strings that look random but are no secrets: placeholders, and one repeated character.
 ALLOWED = r"(?i)example|placeholder|changeme|xxxx|^(.)\1*$"
 WINDOW = 20
-# Least bits per character in a window, by the string's character class.
-LIMITS = {r"^[0-9a-fA-F]+$": 3.2, r"^[A-Za-z]+$": 4.1}
+CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
+# Least bits per character in a window, by the string's character class; the
+# last class that fits counts.  About 95% of random strings of 20 characters
+# reach the limits of classes with digits.  Those of letters are higher, as long
+# words reach 3.6 and names in program code 3.8.
+LIMITS = {
+    r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])": 3.75,
+    r"^[A-Za-z]+$": 3.8,
+    r"^([a-z0-9]+|[A-Z0-9]+)$": 3.45,
+    r"^([a-z]+|[A-Z]+)$": 3.6,
+    r"^[0-9a-fA-F]+$": 3.05,
+    r"^[0-9]+$": 3.2,
+}
 OTHER_LIMIT = 3.9
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import string
 
 from riparo.llm import secrets, substrings
 
@@ -75,3 +77,18 @@ def test_random_strings_are_found_and_placeholders_are_not(spark):
     got = {r.doc_id: r.spans for r in secrets.secret_spans(
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {1: "entropy:6:30", 2: "", 3: "hex:0:60", 4: "", 5: "assign:18:35"}
+
+
+def test_random_strings_of_every_alphabet_are_found(spark):
+    # Credentials made up for the test.
+    draw = random.Random(2)
+    low, up, digits = string.ascii_lowercase, string.ascii_uppercase, string.digits
+    least = {low + digits: 0.9, up + digits: 0.9, up + "234567": 0.9, low + up + digits: 0.9, low + up: 0.8}
+    rows = [(a, n, "key " + "".join(draw.choices(a, k=n))) for a in least for n in (20, 24, 32) for _ in range(200)]
+    docs = spark.createDataFrame([(i, r[2]) for i, r in enumerate(rows)], "doc_id long, text string")
+    found = {}
+    for r in secrets.secret_spans(docs).collect():
+        found.setdefault(rows[r.doc_id][:2], []).append("entropy:4:" in r.spans)
+    assert {k: sum(v) / 200 for k, v in found.items() if sum(v) / 200 < least[k[0]]} == {}
+    words = "internationalization Donaudampfschifffahrt https://a.example/news/the-longest-day-of-the-year"
+    assert secrets.secret_spans(spark.createDataFrame([(1, words)], docs.schema)).first().spans == ""
