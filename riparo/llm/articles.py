@@ -215,12 +215,16 @@ def main_text(page: str | None, weights: np.ndarray, moves: np.ndarray) -> str:
 def extract(pages: DataFrame, labelled: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) for every row of ``pages``.
 
-    The field learns from up to ``PAGES`` rows of ``labelled`` whose html has
-    at most ``LONGEST`` characters.  Null and empty pages have empty texts.
+    The field learns from up to ``PAGES`` different pages of ``labelled`` that
+    mark their article and have at most ``LONGEST`` characters.  Null and empty
+    pages have empty texts.
     """
-    some = labelled.where(F.length("html") <= LONGEST).orderBy(F.xxhash64("html"), "html")
+    marked = labelled.where((F.length("html") <= LONGEST) & F.col("html").rlike(r"(?i)<(article|main)\b"))
+    marked = marked.select("html", F.xxhash64("html").alias("h"))
+    lowest = marked.select("h").distinct().orderBy("h").limit(PAGES)
+    some = marked.join(F.broadcast(lowest), "h", "left_semi").groupBy("h").agg(F.min("html").alias("html")).orderBy("h")
     shared = pages.sparkSession.sparkContext.broadcast(
-        train([r.html for r in some.select("html").limit(PAGES).collect()])
+        train([r.html for r in some.collect()])
     )
 
     def texts(batches):

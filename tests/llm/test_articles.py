@@ -5,6 +5,8 @@ from __future__ import annotations
 import html
 import re
 
+from pyspark.sql import functions as F
+
 from riparo.llm.articles import extract
 
 
@@ -35,3 +37,13 @@ def test_side_parts_and_odd_pages(spark, root):
     assert got[1] == (text, len(text))
     assert got[2] == got[3] == got[5] == ("", 0)
     assert extract(pages.limit(0), pages.limit(0)).count() == 0
+
+
+def test_few_marked_pages_among_copies_and_unmarked_ones(spark, root):
+    pages = spark.read.parquet(f"{root}/pages.parquet")
+    held = pages.where("page_id % 3 = 0").limit(50)
+    plain = spark.range(100_000).select(F.concat(F.lit("<p>Page "), "id", F.lit("</p>")).alias("html"))
+    copies = spark.range(100_000).select(F.lit("<p>Moved</p>").alias("html"))
+    labelled = pages.where("page_id % 3 != 0").select("html").union(plain).union(copies)
+    want = {r.page_id: _article(r.html) for r in held.collect()}
+    assert {r.page_id: r.text for r in extract(held, labelled).collect()} == want
