@@ -88,6 +88,7 @@ DOC_SKIPPED = "ARCHIVAL SKIPPED"
 LOOKBACK_DAYS = 30
 WORK_ORDER_TAG = "SOAS"
 COMPLETION_MARKER = "STARTDMS"
+MANIFEST_FILE = "index.csv"
 ARCHIVE_TZ = "Europe/Rome"
 
 # Object store layout.

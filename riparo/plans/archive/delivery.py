@@ -1,10 +1,13 @@
 """Delivering selected documents and moving the document-job table forward.
 
 A delivery writes the manifest, copies each selected document from the
-object store to a folder named by the minute in Rome, materialises the
-outcomes once, then writes the next job-table state and, last, an empty
-completion marker.  A missing file never stops the others, and its job stays
-ready for the next run.
+object store to a folder named by the minute in Rome, stores the outcomes,
+then writes the next job-table state and, last, an empty completion marker.  A
+missing file never stops the others, and its job stays ready for the next run.
+
+Selection, outcomes and job state are kept beside the delivered folder.  A
+delivery that was cut short goes on from the last of them when it runs again,
+and leaves files that already arrived in place.
 """
 
 from __future__ import annotations
@@ -27,7 +30,9 @@ from riparo.plans.archive.selection import (
     window_start,
 )
 from riparo.session import run_dir
+from riparo.sinks.batches import once
 from riparo.sinks.delivery import copy_files, write_joined_text, write_marker
+from riparo.sinks.stores import Store
 from riparo.sources.object_store import in_folder, latest_bodies, list_files, store_usage
 from riparo.sources.tables import Catalog
 
@@ -76,34 +81,38 @@ def deliver(
 ) -> dict:
     """Run one delivery end to end; returns outcomes, selection and the next job state.
 
-    Steps, in order: manifest, copies, outcomes materialised, job-table state
+    Steps, in order: manifest, copies, outcomes stored, job-table state
     written (unless CGA or nothing was transferred), completion marker.
+    ``state_root`` keeps what a repeated run needs, by default next to the
+    delivered folders.
     """
-    selection = select_template(tables, template, as_of, limit).checkpoint(eager=True)
-    folder = target_folder(as_of)
-    folder_path = f"{target_root.rstrip('/')}/{folder}"
+    target_root = target_root.rstrip("/")
+    store, folder = Store(target_root), target_folder(as_of)
+    folder_path = f"{target_root}/{folder}"
+    state = f"{(state_root or f'{target_root}/_state').rstrip('/')}/{template}-{folder}"
+    selection = once(spark, state, "selection", lambda: select_template(tables, template, as_of, limit))
     result = {"folder": folder, "selection": selection, "outcomes": None, "doc_job": None}
     if selection.isEmpty():
         result["outcomes"] = spark.createDataFrame(
             [], "output_file_name string, source_key string, target_path string, outcome string"
         )
         return result
-    write_joined_text(manifest_lines(selection, template), f"{folder_path}/index.csv")
-    files = planned_files(selection, source_prefix, target_root, folder)
-    copied = copy_files(with_bodies(files, tables.object_put, source_bucket), parallelism)
-    outcomes = (
-        files.join(copied.select("source_key", "outcome"), "source_key")
-        .select(*DELIVERY_COLUMNS)
-        .checkpoint(eager=True)
-    )
-    result["outcomes"] = outcomes
-    transferred = outcomes.where(F.col("outcome") == "transferred").count()
-    if template != "CGA" and transferred > 0:
-        nxt = next_job_state(tables.doc_job, selection, outcomes, as_of)
-        path = f"{(state_root or folder_path + '/_state').rstrip('/')}/doc_job"
-        nxt.write.mode("errorifexists").parquet(path)
-        result["doc_job"] = spark.read.parquet(path)
-    write_marker(f"{folder_path}/{C.COMPLETION_MARKER}")
+    if not store.exists(f"{folder_path}/{C.MANIFEST_FILE}"):
+        write_joined_text(manifest_lines(selection, template), f"{folder_path}/{C.MANIFEST_FILE}")
+
+    def copied() -> DataFrame:
+        files = planned_files(selection, source_prefix, target_root, folder)
+        done = copy_files(with_bodies(files, tables.object_put, source_bucket), target_root, parallelism)
+        return files.join(done.select("source_key", "outcome"), "source_key").select(*DELIVERY_COLUMNS)
+
+    outcomes = result["outcomes"] = once(spark, state, "outcomes", copied)
+    if template != "CGA" and not outcomes.where(F.col("outcome") == "transferred").isEmpty():
+        result["doc_job"] = once(
+            spark, state, "doc_job", lambda: next_job_state(tables.doc_job, selection, outcomes, as_of)
+        )
+    marker = f"{folder_path}/{C.COMPLETION_MARKER}"
+    if not store.exists(marker):
+        write_marker(marker)
     return result
 
 
@@ -120,20 +129,18 @@ def next_job_state(doc_job: DataFrame, selection: DataFrame, outcomes: DataFrame
     )
     missing = outcomes.where(F.col("outcome") != "transferred").select("output_file_name")
     keep = broadcast_if_small(
-        selection.select(F.col("input_file_name").alias("_k_in"), F.col("output_file_name").alias("_k_out"))
-        .join(missing, F.col("_k_out") == F.col("output_file_name"), "left_semi")
-        .distinct()
+        selection.join(missing, "output_file_name", "left_semi").select(F.col("job_id").alias("_kept")).distinct()
     )
     inputs = broadcast_if_small(selection.select(F.col("input_file_name").alias("_sel_in")).distinct())
     j = (
         doc_job.join(done, F.col("output_file_name") == F.col("_done"), "left")
-        .join(keep, (F.col("input_file_name") == F.col("_k_in")) & (F.col("output_file_name") == F.col("_k_out")), "left")
+        .join(keep, F.col("id") == F.col("_kept"), "left")
         .join(inputs, F.col("input_file_name") == F.col("_sel_in"), "left")
     )
     ready = F.col("archival_status") == C.DOC_READY
     new_status = (
         F.when(ready & F.col("_done").isNotNull(), F.lit(C.DOC_ARCHIVED))
-        .when(ready & F.col("_k_in").isNotNull(), F.col("archival_status"))
+        .when(ready & F.col("_kept").isNotNull(), F.col("archival_status"))
         .when(ready & F.col("_sel_in").isNotNull(), F.lit(C.DOC_SKIPPED))
         .otherwise(F.col("archival_status"))
     )
@@ -188,12 +195,12 @@ def archive_delivery_summary(
     as_of: str = C.DEFAULT_AS_OF,
     target_root: str | None = None,
 ) -> DataFrame:
-    """One row: template, folder, requested, transferred and missing files."""
+    """One row: template, folder, selected rows, transferred and missing files."""
     target_root = target_root or run_dir(spark, "archive")
     res = deliver(spark, Catalog(spark, root), template, target_root, as_of)
     o = res["outcomes"]
     return o.agg(
-        F.count(F.lit(1)).alias("requested"),
+        F.lit(res["selection"].count()).alias("requested"),
         F.count_if(F.col("outcome") == "transferred").alias("transferred"),
         F.count_if(F.col("outcome") == "missing").alias("missing"),
     ).select(F.lit(template).alias("template"), F.lit(res["folder"]).alias("folder"), "requested", "transferred", "missing")

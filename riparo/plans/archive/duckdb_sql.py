@@ -65,13 +65,15 @@ ARCHIVE_DELIVERY_SUMMARY = f"""
 WITH s AS ({ARCHIVE_SELECT_CONFIG}),
 k AS (SELECT DISTINCT 'docs/output/' || output_file_name AS source_key FROM s),
 present AS (SELECT DISTINCT key FROM object_put WHERE bucket = 'crm-ops-documents')
-SELECT 'CGA' AS template, '2024-02-10-13-00' AS folder, count(*) AS requested,
+SELECT 'CGA' AS template, '2024-02-10-13-00' AS folder, (SELECT count(*) FROM s) AS requested,
        count(p.key) AS transferred, count(*) - count(p.key) AS missing
 FROM k LEFT JOIN present p ON p.key = k.source_key
 """
 
 ARCHIVE_STATUS_UPDATE = f"""
-WITH sel AS ({ARCHIVE_SELECT_CONTRACT}),
+WITH ready AS (SELECT *, row_number() OVER (PARTITION BY input_file_name ORDER BY start_date DESC, id DESC) AS rn
+               FROM doc_job WHERE {_ELIGIBLE} AND description LIKE 'SIL%'),
+sel AS (SELECT * FROM ready WHERE rn = 1),
 present AS (SELECT DISTINCT key FROM object_put WHERE bucket = 'crm-ops-documents'),
 outc AS (
     SELECT DISTINCT s.output_file_name,
@@ -79,14 +81,13 @@ outc AS (
     FROM sel s LEFT JOIN present p ON p.key = 'docs/output/' || s.output_file_name
 ),
 done AS (SELECT DISTINCT output_file_name FROM outc WHERE outcome = 'transferred'),
-keep AS (SELECT DISTINCT s.input_file_name, s.output_file_name FROM sel s
+keep AS (SELECT DISTINCT s.id FROM sel s
          JOIN outc o ON o.output_file_name = s.output_file_name AND o.outcome <> 'transferred'),
 st AS (
     SELECT j.*,
         CASE WHEN (SELECT count(*) FROM done) = 0 OR j.archival_status <> 'READY' THEN j.archival_status
              WHEN j.output_file_name IN (SELECT output_file_name FROM done) THEN 'ARCHIVED'
-             WHEN EXISTS (SELECT 1 FROM keep k WHERE k.input_file_name = j.input_file_name
-                          AND k.output_file_name = j.output_file_name) THEN 'READY'
+             WHEN j.id IN (SELECT id FROM keep) THEN 'READY'
              WHEN j.input_file_name IN (SELECT input_file_name FROM sel) THEN 'ARCHIVAL SKIPPED'
              ELSE j.archival_status END AS new_status
     FROM doc_job j

@@ -85,9 +85,9 @@ def select_contract(doc_job: DataFrame, as_of: str = C.DEFAULT_AS_OF, limit: int
         jobs,
         ["input_file_name"],
         [F.col("start_date"), F.col("id")],
-        ["cga", "output_file_name"],
-    )
-    return _limited(top.select(*CONTRACT_COLUMNS), limit)
+        ["id", "cga", "output_file_name"],
+    ).withColumnRenamed("id", "job_id")
+    return _limited(top.select("job_id", *CONTRACT_COLUMNS), limit)
 
 
 def _with_meta(doc_job: DataFrame, doc_meta: DataFrame, template: str, as_of: str, meta: list[str]) -> DataFrame:
@@ -98,7 +98,7 @@ def _with_meta(doc_job: DataFrame, doc_meta: DataFrame, template: str, as_of: st
         joined,
         ["input_file_name"],
         [F.col("start_date"), F.col("id"), F.col("ds_id")],
-        ["output_file_name", *meta],
+        ["job_id", "output_file_name", *meta],
     )
 
 
@@ -107,7 +107,7 @@ def select_digital(
 ) -> DataFrame:
     """Latest ready digitally signed document per input file, with its metadata."""
     top = _with_meta(doc_job, doc_meta, "DIGITAL", as_of, DIGITAL_META)
-    return _limited(top.select(*DIGITAL_COLUMNS), limit)
+    return _limited(top.select("job_id", *DIGITAL_COLUMNS), limit)
 
 
 def select_work_order(
@@ -116,7 +116,7 @@ def select_work_order(
     """Latest ready work-order report per input file, tagged SOAS."""
     top = _with_meta(doc_job, doc_meta, "SOAS", as_of, ["contract_code_tv", "work_order_number"])
     top = top.withColumn("odl_type", F.lit(C.WORK_ORDER_TAG))
-    return _limited(top.select(*WORK_ORDER_COLUMNS), limit)
+    return _limited(top.select("job_id", *WORK_ORDER_COLUMNS), limit)
 
 
 def select_config(doc_config: DataFrame, as_of: str = C.DEFAULT_AS_OF) -> DataFrame:
@@ -148,6 +148,7 @@ def select_config(doc_config: DataFrame, as_of: str = C.DEFAULT_AS_OF) -> DataFr
 
 
 def select_template(tables: Catalog, template: str, as_of: str = C.DEFAULT_AS_OF, limit: int | None = None) -> DataFrame:
+    """A template's selection; all but terms documents carry the ``job_id`` they come from."""
     if template == "CONTRATTO":
         return select_contract(tables.doc_job, as_of, limit)
     if template == "DIGITAL":
@@ -192,17 +193,17 @@ def manifest_lines(selection: DataFrame, template: str) -> DataFrame:
 
 
 def archive_select_contract(spark: SparkSession, root: str, as_of: str = C.DEFAULT_AS_OF, limit: int | None = None) -> DataFrame:
-    return select_contract(Catalog(spark, root).doc_job, as_of, limit)
+    return select_contract(Catalog(spark, root).doc_job, as_of, limit).select(*CONTRACT_COLUMNS)
 
 
 def archive_select_digital(spark: SparkSession, root: str, as_of: str = C.DEFAULT_AS_OF, limit: int | None = None) -> DataFrame:
     cat = Catalog(spark, root)
-    return select_digital(cat.doc_job, cat.doc_meta, as_of, limit)
+    return select_digital(cat.doc_job, cat.doc_meta, as_of, limit).select(*DIGITAL_COLUMNS)
 
 
 def archive_select_work_order(spark: SparkSession, root: str, as_of: str = C.DEFAULT_AS_OF, limit: int | None = None) -> DataFrame:
     cat = Catalog(spark, root)
-    return select_work_order(cat.doc_job, cat.doc_meta, as_of, limit)
+    return select_work_order(cat.doc_job, cat.doc_meta, as_of, limit).select(*WORK_ORDER_COLUMNS)
 
 
 def archive_select_config(spark: SparkSession, root: str, as_of: str = C.DEFAULT_AS_OF) -> DataFrame:

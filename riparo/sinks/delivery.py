@@ -1,87 +1,78 @@
-"""Delivering bytes to a target folder from executors.
+"""Delivering files to a target folder from executors, on any file system its path names.
 
-The target is a file-system path every executor can write (a mounted
-transfer folder).  Each file is written under a temporary name and renamed
-into place, so a retried task never leaves a partial file, and a failing file
-is reported without stopping the others.
+A failing file is reported without stopping the others.  A file that already
+stands at its place with the same bytes is left alone, so a delivery that was
+cut short can run again.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-OUTCOME_SCHEMA = "source_key string, target_path string, outcome string"
-
-
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
+from riparo.sinks.stores import Store
 
-def _write_atomic(path: str, data: bytes) -> None:
-    path = _local(path)
-    os.makedirs(os.path.dirname(path) or ".", exist_ok=True)
-    tmp = f"{path}.{uuid.uuid4().hex}.part"
-    with open(tmp, "wb") as fh:
-        fh.write(data)
-    os.replace(tmp, path)
+OUTCOME_SCHEMA = "source_key string, target_path string, outcome string"
 
 
-def _copy_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        outcomes = []
-        for key, target, body in zip(pdf["source_key"], pdf["target_path"], pdf["body"]):
-            if body is None:
-                outcomes.append("missing")
-                continue
-            try:
-                _write_atomic(target, bytes(body))
-                outcomes.append("transferred")
-            except OSError:
-                outcomes.append("failed")
-        yield pd.DataFrame(
-            {"source_key": pdf["source_key"], "target_path": pdf["target_path"], "outcome": outcomes}
-        )
+def _deliver(store: Store, path: str, data: bytes | None) -> str:
+    if data is None:
+        return "missing"
+    try:
+        if not store.holds(path, data):
+            with store.create(path) as out:
+                out.write(data)
+    except OSError:
+        return "failed"
+    return "transferred"
 
 
-def copy_files(files: DataFrame, parallelism: int | None = None) -> DataFrame:
-    """Copy ``body`` to ``target_path`` for each row; NULL body means missing.
+def copy_files(files: DataFrame, root: str, parallelism: int | None = None) -> DataFrame:
+    """Copy ``body`` to ``target_path`` under ``root`` for each row; NULL body means missing.
 
     ``files`` has source_key, target_path, body.  Returns one outcome row per
     input row.  The copy runs on executors, spread over ``parallelism`` tasks.
+    A ``root`` whose file system is not known is refused before any task runs.
     """
+    Store(root)
     src = files.select("source_key", "target_path", "body")
     if parallelism:
         src = src.repartition(parallelism, "source_key")
-    return src.mapInPandas(_copy_batches, OUTCOME_SCHEMA)
-
-
-def _write_text_batches(target: str, separator: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        path = _local(target)
-        tmp = f"{path}.{uuid.uuid4().hex}.part"
-        written = 0
-        fh = None
-        for pdf in batches:
-            for line in pdf["line"]:
-                if fh is None:
-                    os.makedirs(os.path.dirname(path) or ".", exist_ok=True)
-                    fh = open(tmp, "wb")
-                else:
-                    fh.write(separator.encode("utf-8"))
-                fh.write((line or "").encode("utf-8"))
-                written += 1
-        if fh is not None:
-            fh.close()
-            os.replace(tmp, path)
-        yield pd.DataFrame({"written": [written]})
-
-    return run
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store = Store(root)
+        for b in batches:
+            outcomes = [_deliver(store, t.as_py(), d.as_py()) for t, d in zip(b.column("target_path"), b.column("body"))]
+            names = ["source_key", "target_path", "outcome"]
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(outcomes, pa.string())], names)
+
+    return src.mapInArrow(copy, OUTCOME_SCHEMA)
+
+
+def write_text_files(lines: DataFrame, root: str, *, ending: str = "\r\n", order: str = "line_no") -> int:
+    """Write ``line`` of every row, in ``order``, to the file ``path`` under ``root``; returns the number of files.
+
+    Each file has one writer, which streams its lines; files are spread over tasks.
+    """
+    Store(root)
+    one = lines.select("path", order, "line").repartition("path").sortWithinPartitions("path", order)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, written = Store(root), 0
+        pairs = (pair for b in batches for pair in zip(b.column("path").to_pylist(), b.column("line").to_pylist()))
+        for path, group in groupby(pairs, itemgetter(0)):
+            with store.create(path) as out:
+                for _, line in group:
+                    out.write(f"{line or ''}{ending}".encode())
+            written += 1
+        yield pa.RecordBatch.from_pydict({"written": [written]})
+
+    return int(one.mapInArrow(write, "written bigint").agg(F.sum("written")).first()[0] or 0)
 
 
 def write_joined_text(lines: DataFrame, target: str, *, separator: str = "\n", order: str = "line_no") -> int:
@@ -90,11 +81,25 @@ def write_joined_text(lines: DataFrame, target: str, *, separator: str = "\n", o
 
     One file is one writer: the lines are brought to a single task in order.
     """
+    root = target.rpartition("/")[0]
+    Store(root)
     one = lines.select(order, "line").coalesce(1).sortWithinPartitions(order).select("line")
-    written = one.mapInPandas(_write_text_batches(target, separator), "written bigint")
-    return int(written.agg(F.sum("written")).first()[0] or 0)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = (line or "" for b in batches for line in b.column("line").to_pylist())
+        first, written = next(texts, None), 0
+        if first is not None:
+            with Store(root).create(target) as out:
+                out.write(first.encode())
+                for written, line in enumerate(texts, 1):
+                    out.write(f"{separator}{line}".encode())
+            written += 1
+        yield pa.RecordBatch.from_pydict({"written": [written]})
+
+    return int(one.mapInArrow(write, "written bigint").agg(F.sum("written")).first()[0] or 0)
 
 
 def write_marker(target: str) -> None:
     """Create an empty marker file (the last step of a delivery)."""
-    _write_atomic(target, b"")
+    with Store(target.rpartition("/")[0]).create(target):
+        pass

@@ -8,10 +8,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from riparo import config as C
 from riparo.plans.archive import delivery as D
 from riparo.plans.archive import duckdb_sql as SQL
 from riparo.plans.archive import selection as S
-from riparo.sinks.delivery import write_joined_text
+from riparo.sinks.delivery import copy_files, write_joined_text
 from tests.helpers import assert_same, rows_of_spark
 
 CASES = [
@@ -113,6 +114,64 @@ def test_delivery_archives_delivered_keeps_missing_ready_and_skips_superseded(sp
     assert rows_of_spark(again) == rows_of_spark(res["doc_job"])
 
 
+def _one_job(spark):
+    class Tables:
+        doc_job = spark.createDataFrame(
+            [(i, f"in{i}", f"{i}.pdf", "SIL", "v", "READY", dt.datetime(2024, 2, 1), None) for i in range(3)], JOB
+        )
+        object_put = spark.createDataFrame(
+            [(f"s{i}", dt.datetime(2024, 2, 2), C.DOCUMENTS_BUCKET, f"docs/output/{i}.pdf", b"PDF") for i in range(3)],
+            "sequencer string, event_time timestamp, bucket string, key string, body binary",
+        )
+
+    return Tables
+
+
+def test_delivery_cut_short_goes_on_and_ends_with_the_marker(spark, scratch, monkeypatch):
+    tables, folder = _one_job(spark), os.path.join(scratch, "2024-02-10-13-00")
+
+    def fail(*_):
+        raise RuntimeError("stopped before the job state")
+
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr(D, "next_job_state", fail)
+        D.deliver(spark, tables, "CONTRATTO", scratch)
+    assert os.path.exists(f"{folder}/1.pdf") and not os.path.exists(f"{folder}/STARTDMS")
+    before = os.stat(f"{folder}/1.pdf").st_ino
+    again = D.deliver(spark, tables, "CONTRATTO", scratch)
+    assert os.path.exists(f"{folder}/STARTDMS") and os.stat(f"{folder}/1.pdf").st_ino == before
+    assert {r.archival_status for r in again["doc_job"].collect()} == {"ARCHIVED"}
+    assert sorted(os.listdir(folder)) == ["0.pdf", "1.pdf", "2.pdf", "STARTDMS", "index.csv"]
+    third = D.deliver(spark, tables, "CONTRATTO", scratch)
+    assert rows_of_spark(third["outcomes"]) == rows_of_spark(again["outcomes"])
+
+
+def test_unknown_file_system_is_refused_before_anything_is_written(spark, scratch):
+    with pytest.raises(ValueError, match="no file system"):
+        D.deliver(spark, _one_job(spark), "CONTRATTO", "sftp://host/in", state_root=scratch)
+    assert os.listdir(scratch) == []
+
+
+def test_copies_go_to_the_file_system_that_a_uri_names(spark, scratch):
+    files = spark.createDataFrame(
+        [("a", f"file://{scratch}/x y/a#1%", b"1"), ("b", f"file://{scratch}/b", None), ("c", f"file://{scratch}/b/c", b"")],
+        "source_key string, target_path string, body binary",
+    )
+    open(f"{scratch}/b", "w").close()
+    got = {r.source_key: r.outcome for r in copy_files(files, f"file://{scratch}").collect()}
+    assert got == {"a": "transferred", "b": "missing", "c": "failed"}
+    assert open(f"{scratch}/x y/a#1%", "rb").read() == b"1"
+
+
+def test_other_jobs_with_the_names_of_a_missing_file_are_skipped(spark):
+    at = dt.datetime(2024, 2, 1)
+    jobs = spark.createDataFrame([(i, "in", "a.pdf", "SIL", "v", "READY", at, None) for i in (1, 2)], JOB)
+    selection = spark.createDataFrame([(2, "in", "a.pdf")], "job_id long, input_file_name string, output_file_name string")
+    outcomes = spark.createDataFrame([("a.pdf", "missing")], "output_file_name string, outcome string")
+    state = D.next_job_state(jobs, selection, outcomes, "2024-02-10 12:00:00").collect()
+    assert {r.id: r.archival_status for r in state} == {1: "ARCHIVAL SKIPPED", 2: "READY"}
+
+
 def test_batches_are_contiguous_and_balanced(spark, root):
     for n in (1, 2, 4, 20):
         rows = sorted((r.source_key, r.batch) for r in D.archive_batches(spark, root, "CONTRATTO", n).collect())
