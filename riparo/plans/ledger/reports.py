@@ -13,6 +13,7 @@ from riparo.functions.dates import as_of_ntz, as_of_text, whole_units_between
 from riparo.operators.latest import pick_top
 from riparo.operators.numbering import number_rows
 from riparo.session import run_dir
+from riparo.sinks.delivery import write_text_files
 from riparo.sources.error_logs import ErrorLogs, error_log_objects
 from riparo.sources.tables import Catalog
 
@@ -82,18 +83,19 @@ def report_lines(logs: ErrorLogs) -> DataFrame:
     return header_lines.unionByName(numbered.select("executionId", F.col("_n").alias("line_no"), "line"))
 
 
-def failed_records_report(spark: SparkSession, root: str) -> DataFrame:
-    return report_lines(ErrorLogs(Catalog(spark, root).object_put))
+def failed_records_report(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write each execution's failed-record CSV; returns their lines."""
+    lines = report_lines(ErrorLogs(Catalog(spark, root).object_put)).checkpoint()
+    write_failed_record_files(lines, out_root or run_dir(spark, "failed_records"))
+    return lines
 
 
 def write_failed_record_files(lines: DataFrame, out_root: str) -> str:
-    """Write ``failed_records_<executionId>.csv`` folders (CRLF line ends) under ``out_root``."""
-    path = f"{out_root.rstrip('/')}/failed_records"
-    named = lines.withColumn("file", F.concat(F.lit("failed_records_"), F.col("executionId"), F.lit(".csv")))
-    named.orderBy("file", "line_no").select("file", "line").write.mode("errorifexists").partitionBy(
-        "file"
-    ).option("lineSep", "\r\n").text(path)
-    return path
+    """Write ``failed_records_<executionId>.csv`` (CRLF line ends) for each execution; returns their folder."""
+    folder = f"{out_root.rstrip('/')}/failed_records"
+    path = F.concat(F.lit(f"{folder}/failed_records_"), F.col("executionId"), F.lit(".csv"))
+    write_text_files(lines.withColumn("path", path), folder)
+    return folder
 
 
 def approx_failed_record_ids(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:

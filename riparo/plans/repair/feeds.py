@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riparo import config as C
+from riparo.functions.dates import as_of_text
 from riparo.operators.patch import apply_patch
 from riparo.plans.repair import rules as R
+from riparo.session import run_dir
 from riparo.sinks.csv_files import render_csv_lines
+from riparo.sinks.delivery import write_text_files
 
 # Per rule: target table, key in the table, key in the feed, and the patch.
 FEED_TARGETS = {
@@ -132,15 +135,27 @@ def rule_csv_lines(tables: dict[str, DataFrame], rule: str, kind: str, as_of: st
     return render_csv_lines(rows, columns)
 
 
+def audit_path(out_root: str, rule: str, as_of: str) -> str:
+    """The audit file of a run, dated by its ``as_of``."""
+    stamp = as_of_text(as_of).translate({ord(" "): "_", ord(":"): "-"})
+    return f"{out_root.rstrip('/')}/{rule}/audit/{rule}_{stamp}.csv"
+
+
+def feed_path(out_root: str, rule: str) -> str:
+    """The file that the write-back reads: always the same within the folder of a run."""
+    return f"{out_root.rstrip('/')}/{rule}/feed/{rule}.csv"
+
+
 def feed_csv_lines(
     spark: SparkSession,
     root: str,
     rules: tuple[str, ...] | None = None,
     kinds: tuple[str, ...] = ("audit", "feed"),
     as_of: str = C.DEFAULT_AS_OF,
+    out_root: str | None = None,
 ) -> DataFrame:
-    """The audit and feed CSV lines of each rule: (rule, kind, line_no, line)."""
-    tables = R.crm_tables(spark, root)
+    """Write the audit and feed CSV of each rule; returns their lines (rule, kind, line_no, line)."""
+    tables, out_root = R.crm_tables(spark, root), out_root or run_dir(spark, "feeds")
     out = None
     for rule in rules or CSV_RULES:
         rendered: dict[tuple, DataFrame] = {}
@@ -148,8 +163,11 @@ def feed_csv_lines(
             columns = tuple(R.FEED_COLUMNS[rule] if kind == "feed" else R.RULE_COLUMNS[rule])
             if columns not in rendered:
                 rendered[columns] = rule_csv_lines(tables, rule, kind, as_of)
+            path = feed_path(out_root, rule) if kind == "feed" else audit_path(out_root, rule, as_of)
             part = rendered[columns].select(
-                F.lit(rule).alias("rule"), F.lit(kind).alias("kind"), "line_no", "line"
+                F.lit(rule).alias("rule"), F.lit(kind).alias("kind"), "line_no", "line", F.lit(path).alias("path")
             )
             out = part if out is None else out.unionByName(part)
-    return out
+    lines = out.checkpoint()
+    write_text_files(lines, out_root)
+    return lines.drop("path")

@@ -19,9 +19,10 @@ from riparo import config as C
 from riparo.functions.dates import as_of_text
 from riparo.operators.patch import changed_keys
 from riparo.plans.repair import rules as R
-from riparo.plans.repair.feeds import FEED_TARGETS, apply_feed
+from riparo.plans.repair.feeds import FEED_TARGETS, apply_feed, audit_path, feed_path
 from riparo.session import is_dir, run_dir
 from riparo.sinks.csv_files import render_csv_lines, write_lines
+from riparo.sinks.stores import Store
 from riparo.sources.tables import read_table
 
 LEDGER_SCHEMA = (
@@ -39,19 +40,6 @@ def _as_of_dt(as_of: str) -> dt.datetime:
     return dt.datetime.strptime(as_of_text(as_of), "%Y-%m-%d %H:%M:%S")
 
 
-def _stamp(as_of: str) -> str:
-    return _as_of_dt(as_of).strftime("%Y-%m-%d_%H-%M-%S")
-
-
-def audit_path(out_root: str, rule: str, as_of: str) -> str:
-    return f"{out_root.rstrip('/')}/{rule}/audit/{rule}_{_stamp(as_of)}.csv"
-
-
-def feed_path(out_root: str, rule: str, as_of: str) -> str:
-    """The feed of one run: the write-back is pointed at this folder."""
-    return f"{out_root.rstrip('/')}/{rule}/feed/{_stamp(as_of)}/{rule}.csv"
-
-
 def write_rule_files(rows: DataFrame, rule: str, out_root: str, as_of: str) -> tuple[str, int]:
     """Write the audit and feed CSV of ``rows``; returns (audit path, feed row count).
 
@@ -60,7 +48,7 @@ def write_rule_files(rows: DataFrame, rule: str, out_root: str, as_of: str) -> t
     """
     audit = audit_path(out_root, rule, as_of)
     write_lines(render_csv_lines(rows, R.RULE_COLUMNS[rule]), audit)
-    write_lines(render_csv_lines(rows, R.FEED_COLUMNS[rule]), feed_path(out_root, rule, as_of))
+    write_lines(render_csv_lines(rows, R.FEED_COLUMNS[rule]), feed_path(out_root, rule))
     return audit, rows.count()
 
 
@@ -73,13 +61,14 @@ def run_rule_to_files(
 ) -> dict:
     """Run one automation; returns its run record (status, total_records, ...).
 
-    Raises FileExistsError when ``out_root`` already holds this run's files.
+    Each run of a rule needs an ``out_root`` of its own: FileExistsError says
+    that it already holds a feed.
     """
     if automation_name not in C.AUTOMATIONS:
         raise ValueError(f"unknown automation: {automation_name}")
     rule = C.AUTOMATIONS[automation_name]
-    for path in (audit_path(out_root, rule, as_of), feed_path(out_root, rule, as_of)):
-        if is_dir(spark, path):
+    for path in (audit_path(out_root, rule, as_of), feed_path(out_root, rule)):
+        if Store(out_root).exists(path):
             raise FileExistsError(path)
     record = {"automation_name": automation_name}
     try:

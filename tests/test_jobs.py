@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
-import glob
 import io
 import os
 import tempfile
@@ -20,11 +19,6 @@ from riparo.plans.repair import rules as R
 from riparo.sources.tables import read_table
 
 
-def _folder_text(path: str) -> str:
-    parts = sorted(glob.glob(os.path.join(path, "part-*")))
-    return "".join(open(p, encoding="utf-8", newline="").read() for p in parts)
-
-
 def _as_text(v) -> str:
     return "" if v is None else str(v)
 
@@ -41,20 +35,28 @@ def test_written_audit_and_feed_read_back_as_the_rule_rows(spark, root, automati
         assert result.status == C.LEDGER_SKIPPED and result.s3_file_name is None
         return
     assert result.status == C.LEDGER_STARTED
-    feed_dir = jobs.feed_path(out, rule, C.DEFAULT_AS_OF)
+    feed = jobs.feed_path(out, rule)
     for path, columns, kind in (
         (result.s3_file_name, R.RULE_COLUMNS[rule], "audit"),
-        (feed_dir, R.FEED_COLUMNS[rule], "feed"),
+        (feed, R.FEED_COLUMNS[rule], "feed"),
     ):
-        text = _folder_text(path)
+        text = open(path, encoding="utf-8", newline="").read()
         parsed = list(csv.reader(io.StringIO(text, newline="")))
         assert parsed[0] == list(columns)
         expected = Counter(tuple(_as_text(r[c]) for c in columns) for r in rows.select(*columns).collect())
         assert Counter(tuple(p) for p in parsed[1:]) == expected
-        lines = feeds.feed_csv_lines(spark, root, rules=(rule,), kinds=(kind,)).orderBy("line_no").collect()
+        other = tempfile.mkdtemp(prefix="riparo-feed-")
+        lines = feeds.feed_csv_lines(spark, root, rules=(rule,), kinds=(kind,), out_root=other).orderBy("line_no").collect()
+        assert open(path.replace(out, other), encoding="utf-8", newline="").read() == text
         assert text.split("\r\n")[:-1] == [r.line for r in lines]
 
 
+def test_second_run_into_the_same_folder_is_refused(spark, root, scratch):
+    jobs.run_repair_job(spark, root, "contact_email_fix", out_root=scratch)
+    with pytest.raises(FileExistsError):
+        jobs.run_repair_job(spark, root, "contact_email_fix", out_root=scratch, as_of="2024-02-11 12:00:00")
+
+
 def test_ledger_open_appends_one_row_per_automation_after_the_last_id(spark, root):
     before = read_table(spark, root, "run_ledger")
     last = before.agg(F.max("id")).first()[0]

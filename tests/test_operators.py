@@ -68,9 +68,9 @@ def test_csv_file_round_trip_bytes(spark, scratch):
     rows = [("1", None), ("2", ""), ("3", "a,b"), ("4", 'say "hi"'), ("5", "  padded "), ("6", "two\nlines")]
     df = spark.createDataFrame(rows, "k string, v string").repartition(3)
     path = os.path.join(scratch, "out.csv")
-    write_lines(render_csv_lines(df, ["k", "v"]), path, single_file=True)
-    part = [f for f in os.listdir(path) if f.startswith("part-")]
-    data = open(os.path.join(path, part[0]), "rb").read()
+    write_lines(render_csv_lines(df, ["k", "v"]), path)
+    assert os.listdir(scratch) == ["out.csv"]
+    data = open(path, "rb").read()
     buf = io.StringIO()
     w = csv.writer(buf, lineterminator="\r\n")
     w.writerow(["k", "v"])
