@@ -16,9 +16,10 @@ from riparo import config as C
 from riparo.functions.dates import as_of_text
 from riparo.functions.ids import five_digits, uuid_from
 from riparo.functions.text import strip_space, truncate
-from riparo.sources.object_store import in_folder
+from riparo.plans.intake.quarantine import journal, move
+from riparo.session import run_dir
+from riparo.sinks.batches import append_changes, committed, read_committed, write_batch_once
 from riparo.sources.tables import Catalog
-from riparo.sinks.delivery import copy_files
 from riparo.sources.uploads import arrivals, counted_rows, file_stats, first_cell, with_records
 
 NAME_PATTERN = r"^(.+?)_(\d{4}_\d{2}_\d{2}_\d{2}_\d{2})\.csv$"
@@ -96,13 +97,10 @@ def registry_changes(verdicts: DataFrame, as_of: str) -> DataFrame:
     )
 
 
-def merge_registry_state(state: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """Registry state after ``changes``: the earliest first verdict and the
-    newest last verdict per name.  Applying the same changes again is a no-op."""
-    if state is None:
-        return changes
-    both = state.unionByName(changes)
-    return both.groupBy("input_file_name").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+def merge_registry(changes: DataFrame) -> DataFrame:
+    """One row per name from any collection of changes: the earliest first verdict and
+    the newest last one.  Applying the same changes again makes no difference."""
+    return changes.groupBy("input_file_name").agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
 
 def registry_view(state: DataFrame) -> DataFrame:
@@ -119,16 +117,12 @@ def registry_view(state: DataFrame) -> DataFrame:
     )
 
 
-def upsert_registry(state: DataFrame | None, verdicts: DataFrame, as_of: str) -> DataFrame:
-    """Next registry state after applying ``verdicts`` (see ``registry_view``)."""
-    return merge_registry_state(state, registry_changes(verdicts, as_of))
-
-
 def quarantine_moves(verdicts: DataFrame, as_of: str, error_prefix: str = C.UPLOADS_ERROR_PREFIX) -> DataFrame:
     """Rejected arrivals with their source and error-folder target keys."""
     rejected = verdicts.where(F.col("job_status") != C.UPLOADED)
     return rejected.select(
         "sequencer",
+        "event_time",
         F.col("key").alias("source_key"),
         F.concat(F.lit(error_prefix), quarantine_name(F.col("file_name"), as_of)).alias("target_key"),
         "job_status",
@@ -154,9 +148,50 @@ def _verdicts(spark: SparkSession, root: str, as_of: str, row_limit: int) -> Dat
     return judge(arrivals(Catalog(spark, root).object_put), as_of, row_limit)
 
 
-def upload_intake(spark: SparkSession, root: str, as_of: str = C.DEFAULT_AS_OF, row_limit: int = C.DEFAULT_ROW_LIMIT) -> DataFrame:
-    """One verdict per arrival: sequencer, file_name, job_status, total_rows."""
-    return _verdicts(spark, root, as_of, row_limit).select(*VERDICT_COLUMNS)
+def take_in(arrived: DataFrame, out_root: str, batch_id: int, as_of: str, row_limit: int) -> None:
+    """Judge a batch of arrivals, update the registry and move the rejected ones.
+
+    Every step is stored under ``out_root`` once, so a batch that was cut short
+    goes on where it stopped.
+    """
+    spark, base = arrived.sparkSession, f"{out_root}/verdicts"
+    write_batch_once(judge(arrived, as_of, row_limit).drop("data"), base, batch_id, "batch")
+    verdicts = spark.read.parquet(committed(spark, base, "batch")[batch_id])
+    append_changes(registry_changes(verdicts, as_of), f"{out_root}/registry", batch_id, merge_registry)
+    move(quarantine_moves(verdicts, as_of), arrived, out_root, batch_id)
+
+
+def intake(
+    spark: SparkSession,
+    root: str,
+    as_of: str = C.DEFAULT_AS_OF,
+    row_limit: int = C.DEFAULT_ROW_LIMIT,
+    out_root: str | None = None,
+) -> str:
+    """Take in the uploads that earlier runs into ``out_root`` have not; returns that folder."""
+    out_root = (out_root or run_dir(spark, "intake")).rstrip("/")
+    arrived = arrivals(Catalog(spark, root).object_put)
+    done, moved = (committed(spark, f"{out_root}/{step}", "batch") for step in ("verdicts", "moves"))
+    for batch_id in sorted(set(done) - set(moved)):
+        take_in(arrived, out_root, batch_id, as_of, row_limit)
+    if done:
+        known = read_committed(spark, f"{out_root}/verdicts", "batch").select("sequencer")
+        arrived = arrived.join(known, "sequencer", "left_anti")
+    if not done or not arrived.isEmpty():
+        take_in(arrived, out_root, max(done, default=-1) + 1, as_of, row_limit)
+    return out_root
+
+
+def upload_intake(
+    spark: SparkSession,
+    root: str,
+    as_of: str = C.DEFAULT_AS_OF,
+    row_limit: int = C.DEFAULT_ROW_LIMIT,
+    out_root: str | None = None,
+) -> DataFrame:
+    """Take in all uploads; one verdict per arrival: sequencer, file_name, job_status, total_rows."""
+    folder = intake(spark, root, as_of, row_limit, out_root)
+    return read_committed(spark, f"{folder}/verdicts", "batch").select(*VERDICT_COLUMNS)
 
 
 def upload_name_check(spark: SparkSession, root: str, as_of: str = C.DEFAULT_AS_OF) -> DataFrame:
@@ -179,12 +214,19 @@ def upload_file_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def registry_upsert(spark: SparkSession, root: str, as_of: str = C.DEFAULT_AS_OF, row_limit: int = C.DEFAULT_ROW_LIMIT) -> DataFrame:
     """The upload registry built from an empty start by every verdict."""
-    return registry_view(upsert_registry(None, _verdicts(spark, root, as_of, row_limit), as_of))
+    return registry_view(merge_registry(registry_changes(_verdicts(spark, root, as_of, row_limit), as_of)))
 
 
-def quarantine_uploads(spark: SparkSession, root: str, as_of: str = C.DEFAULT_AS_OF, row_limit: int = C.DEFAULT_ROW_LIMIT) -> DataFrame:
-    """Moves of rejected uploads to the error folder."""
-    return quarantine_moves(_verdicts(spark, root, as_of, row_limit), as_of)
+def quarantine_uploads(
+    spark: SparkSession,
+    root: str,
+    as_of: str = C.DEFAULT_AS_OF,
+    row_limit: int = C.DEFAULT_ROW_LIMIT,
+    out_root: str | None = None,
+) -> DataFrame:
+    """Take in all uploads; the moves of rejected ones to the error folder."""
+    moved = journal(spark, intake(spark, root, as_of, row_limit, out_root))
+    return moved.select("sequencer", "source_key", "target_key", "job_status")
 
 
 def upload_rows(spark: SparkSession, root: str, as_of: str = C.DEFAULT_AS_OF, row_limit: int = C.DEFAULT_ROW_LIMIT) -> DataFrame:
@@ -231,21 +273,3 @@ def upload_daily_summary(spark: SparkSession, root: str, as_of: str = C.DEFAULT_
     return v.groupBy(F.to_date("event_time").alias("day"), "job_status").agg(
         F.count(F.lit(1)).alias("files"), F.sum("total_rows").cast("bigint").alias("rows")
     )
-
-
-def copy_quarantined(spark: SparkSession, root: str, store_root: str, as_of: str = C.DEFAULT_AS_OF, row_limit: int = C.DEFAULT_ROW_LIMIT) -> DataFrame:
-    """Copy each rejected upload's bytes to ``store_root/<target_key>``.
-
-    Returns one outcome per move; sources are to be deleted only for rows
-    whose copy is ``transferred``.
-    """
-    cat = Catalog(spark, root)
-    v = judge(arrivals(cat.object_put), as_of, row_limit)
-    moves = quarantine_moves(v, as_of)
-    bodies = in_folder(cat.object_put, C.UPLOADS_BUCKET).select("sequencer", "body").dropDuplicates(["sequencer"])
-    files = moves.join(bodies, "sequencer").select(
-        F.col("source_key"),
-        F.concat(F.lit(store_root.rstrip("/") + "/"), F.col("target_key")).alias("target_path"),
-        "body",
-    )
-    return copy_files(files)

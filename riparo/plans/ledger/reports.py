@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riparo import config as C
@@ -112,21 +112,31 @@ def approx_failed_record_ids(spark: SparkSession, root: str, rsd: float = 0.01)
 # ----------------------------------------------------------------- executions
 
 
+def _capture_rank() -> list[Column]:
+    """Smallest for the latest capture; ties prefer a final status, then the smaller status text."""
+    return [
+        -F.unix_micros(F.col("lastUpdatedAt")),
+        F.col("executionStatus") == C.EXECUTION_IN_PROGRESS,
+        F.col("executionStatus"),
+    ]
+
+
+def merge_captures(execution: DataFrame) -> DataFrame:
+    """The latest capture of each execution, with the columns of the captures."""
+    payload = [c for c in execution.columns if c != "executionId"]
+    latest = pick_top(execution, ["executionId"], _capture_rank(), payload, smallest=True)
+    return latest.select(*execution.columns)
+
+
 def latest_captures(execution: DataFrame) -> DataFrame:
-    """Current state per execution: latest capture; ties prefer a final status,
-    then the smaller status text."""
+    """Current state per execution, as its latest capture gives it."""
     e = execution.select(
         "executionId", "flowName", "ledger_id", "executionStatus", "startedAt", "lastUpdatedAt",
         F.col("executionResult.recordsProcessed").alias("records_processed"),
         F.col("executionResult.putFailuresCount").alias("put_failures"),
     )
-    rank = [
-        -F.unix_micros(F.col("lastUpdatedAt")),
-        F.col("executionStatus") == C.EXECUTION_IN_PROGRESS,
-        F.col("executionStatus"),
-    ]
     return pick_top(
-        e, ["executionId"], rank,
+        e, ["executionId"], _capture_rank(),
         ["flowName", "ledger_id", "executionStatus", "startedAt", "lastUpdatedAt", "records_processed", "put_failures"],
         smallest=True,
     )

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from riparo.plans.intake import uploads as U
+from riparo.plans.intake.quarantine import journal, removable_sources
 from riparo.sources.uploads import arrivals, file_stats
 from tests.upload_model import verdict
 
@@ -72,11 +74,11 @@ def test_name_uploaded_twice_keeps_first_transaction(spark):
         ("f_2024_02_10_10_00.csv", b"contractid\r\nC1\r\nC2\r\n"),
     ]
     v = U.judge(arrivals(uploads(spark, files)), "2024-02-10 12:00:00", 10)
-    first_only = U.registry_view(U.upsert_registry(None, v.where(F.col("sequencer") == "s000"), "2024-02-10 12:00:00")).collect()
-    both = U.registry_view(U.upsert_registry(None, v, "2024-02-10 12:00:00")).collect()
+    first_only = U.registry_view(U.merge_registry(U.registry_changes(v.where(F.col("sequencer") == "s000"), "2024-02-10 12:00:00"))).collect()
+    both = U.registry_view(U.merge_registry(U.registry_changes(v, "2024-02-10 12:00:00"))).collect()
     assert len(both) == 1 and both[0].total_rows == 2 and both[0].transaction_id == first_only[0].transaction_id
-    state = U.upsert_registry(None, v, "2024-02-10 12:00:00")
-    twice = U.registry_view(U.merge_registry_state(state, U.registry_changes(v, "2024-02-10 12:00:00"))).collect()
+    changes = U.registry_changes(v, "2024-02-10 12:00:00")
+    twice = U.registry_view(U.merge_registry(U.merge_registry(changes).union(changes))).collect()
     assert [tuple(r) for r in twice] == [tuple(r) for r in both]
 
 
@@ -174,21 +176,36 @@ def test_unknown_contracts_are_upload_ids_missing_from_the_crm(spark, upload_roo
     assert got == expected
 
 
-def test_quarantine_copies_hold_the_rejected_bytes(spark, upload_root):
-    import os
-    import tempfile
-
-    store = tempfile.mkdtemp(prefix="riparo-quarantine-")
-    outcomes = U.copy_quarantined(spark, upload_root, store).collect()
-    moves = {r.source_key: r.target_key for r in U.quarantine_uploads(spark, upload_root).collect()}
-    assert sorted(r.source_key for r in outcomes) == sorted(moves)
-    bodies = {r["key"]: r["body"] for r in _arrivals(upload_root).values()}
-    for r in outcomes:
-        assert r.outcome == "transferred"
-        assert r.target_path == f"{store}/{moves[r.source_key]}"
-        with open(r.target_path, "rb") as fh:
-            assert fh.read() == bodies[r.source_key]
-    assert not [n for _, _, files in os.walk(store) for n in files if n.endswith(".part")]
+def test_quarantine_copies_hold_the_rejected_bytes(spark, upload_root, scratch):
+    moves = {r.sequencer: r for r in U.quarantine_uploads(spark, upload_root, out_root=scratch).collect()}
+    assert moves and len(list(os.scandir(f"{scratch}/moves"))) == 1
+    bodies = {r["sequencer"]: r["body"] for r in _arrivals(upload_root).values()}
+    for r in journal(spark, scratch).collect():
+        assert open(r.path, "rb").read() == bodies[r.sequencer]
+        assert r.path.removeprefix(f"{scratch}/store/") in (moves[r.sequencer].target_key, f"{moves[r.sequencer].target_key}.{r.sequencer}")
+    files = sorted(p for d, _, names in os.walk(f"{scratch}/store") for p in names)
+    assert len(files) == len(moves)
+    again = U.quarantine_uploads(spark, upload_root, out_root=scratch)
+    assert again.count() == len(moves) and len(list(os.scandir(f"{scratch}/moves"))) == 1
+
+
+def test_intake_cut_short_goes_on_and_takes_in_only_what_is_new(spark, scratch, monkeypatch):
+    root, out = f"{scratch}/tables", f"{scratch}/out"
+    # Made-up uploads: two rejected versions of one name, and an accepted file that replaced a rejected one.
+    files = [("bad.csv", b"one"), ("bad.csv", b"two"), ("a_2024_02_10_10_00.csv", b"id\n1"), ("a_2024_02_10_10_00.csv", b"contractid\n1")]
+    table = uploads(spark, files)
+    table.where("sequencer != 's003'").write.parquet(f"{root}/object_put.parquet")
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr(U, "move", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped before the moves")))
+        U.upload_intake(spark, root, out_root=out)
+    assert U.upload_intake(spark, root, out_root=out).count() == 3
+    moved = {r.sequencer: r.path for r in journal(spark, out).collect()}
+    assert [open(moved[s], "rb").read() for s in ("s000", "s001", "s002")] == [b"one", b"two", b"id\n1"]
+    table.where("sequencer = 's003'").write.mode("append").parquet(f"{root}/object_put.parquet")
+    verdicts = {r.sequencer: r.job_status for r in U.upload_intake(spark, root, out_root=out).collect()}
+    assert len(verdicts) == 4 and verdicts["s003"] == "UPLOADED"
+    gone = removable_sources(journal(spark, out), spark.read.parquet(f"{root}/object_put.parquet")).collect()
+    assert [r.key for r in gone] == ["repricing/incoming/bad.csv"]
 
 
 def test_long_cells_and_open_quotes_stay_readable():
