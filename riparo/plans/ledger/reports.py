@@ -13,6 +13,7 @@ from riparo.functions.dates import as_of_ntz, as_of_text, whole_units_between
 from riparo.operators.latest import pick_top
 from riparo.operators.numbering import number_rows
 from riparo.session import run_dir
+from riparo.sinks.batches import append_changes, committed, read_changes
 from riparo.sinks.delivery import write_text_files
 from riparo.sources.error_logs import ErrorLogs, error_log_objects
 from riparo.sources.tables import Catalog
@@ -265,22 +266,38 @@ def closing_logs(object_put: DataFrame, execution: DataFrame, ledger: DataFrame)
     return ErrorLogs(objects=error_log_objects(object_put, executions=closable)).checkpointed()
 
 
+def merge_closings(found: DataFrame) -> DataFrame:
+    """One closing per ledger row."""
+    return found.dropDuplicates(["id"])
+
+
+def with_closings(ledger: DataFrame, closings: DataFrame | None) -> DataFrame:
+    """The ledger with its open rows closed as earlier runs found."""
+    if closings is None:
+        return ledger.select(*LEDGER_COLUMNS)
+    known = closings.select("id", F.struct(*LEDGER_COLUMNS).alias("_closed"))
+    closed = (F.col("status") == C.LEDGER_STARTED) & F.col("_closed").isNotNull()
+    columns = [F.when(closed, F.col("_closed")[c]).otherwise(F.col(c)).alias(c) for c in LEDGER_COLUMNS]
+    return ledger.join(known, "id", "left").select(*columns)
+
+
 def run_ledger_close(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Reconcile open ledger rows with finished executions and their error logs.
 
-    Writes the failed-record CSV of each closed execution with errors, then the
-    next ledger state to its own folder, and returns that state.
+    Writes the failed-record CSV of each closed execution with errors, then
+    appends the closings under ``out_root``, and returns the whole ledger.  A
+    later run there starts from these closings, so that it reads the logs of
+    newly finished executions alone.
     """
     cat = Catalog(spark, root)
     out_root = (out_root or run_dir(spark, "ledger_close")).rstrip("/")
-    logs = closing_logs(cat.object_put, cat.writeback_execution, cat.run_ledger)
-    counts = logs.counts()
-    nxt = close_ledger(cat.run_ledger, cat.writeback_execution, counts)
-    nxt.write.mode("errorifexists").parquet(f"{out_root}/run_ledger")
-    state = spark.read.parquet(f"{out_root}/run_ledger")
-    closed = state.join(cat.run_ledger.select("id", F.col("status").alias("_old")), "id").where(
-        (F.col("_old") == C.LEDGER_STARTED) & (F.col("status") != C.LEDGER_STARTED)
-    ).select(F.col("execution_id").alias("executionId")).distinct()
-    lines = report_lines(logs).join(closed, "executionId", "left_semi")
+    base = f"{out_root}/closings"
+    ledger = with_closings(cat.run_ledger, read_changes(spark, base, merge_closings))
+    logs = closing_logs(cat.object_put, cat.writeback_execution, ledger)
+    started = ledger.where(F.col("status") == C.LEDGER_STARTED)
+    closed = close_ledger(started, cat.writeback_execution, logs.counts()).where(F.col("status") != C.LEDGER_STARTED)
+    closed = closed.checkpoint()
+    lines = report_lines(logs).join(closed.select(F.col("execution_id").alias("executionId")).distinct(), "executionId", "left_semi")
     write_failed_record_files(lines, out_root)
-    return state
+    append_changes(closed, base, max(committed(spark, base, "batch"), default=-1) + 1, merge_closings)
+    return with_closings(cat.run_ledger, read_changes(spark, base, merge_closings))

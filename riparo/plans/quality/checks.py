@@ -16,6 +16,7 @@ from riparo.functions.text import short_id
 from riparo.operators.sizing import broadcast_if_small
 from riparo.plans.repair import rules as R
 from riparo.session import run_dir
+from riparo.sinks.batches import append_changes, committed, read_changes
 from riparo.sources.tables import Catalog
 
 # Text timestamps each rule reads, per table.
@@ -26,6 +27,8 @@ DATE_COLUMNS = {
     "crm_account": ["createddate"],
     "crm_contact": ["createddate"],
 }
+# Sketches hold up to 2 ** this many ids exactly.
+SKETCH_BITS = 14
 CRM_ID_TABLES = ("crm_contract", "crm_asset", "crm_order", "crm_account", "crm_contact", "crm_recordtype")
 
 
@@ -48,15 +51,11 @@ def invalid_dates(tables: dict[str, DataFrame]) -> DataFrame:
     return out.distinct()
 
 
-def crm_date_validation(spark: SparkSession, root: str) -> DataFrame:
-    return invalid_dates(R.crm_tables(spark, root))
-
-
-def quarantine_bad_dates(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Write the invalid date texts to a quarantine table; return counts per table and column."""
+def crm_date_validation(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write invalid date texts to a quarantine table; returns its rows."""
     path = f"{(out_root or run_dir(spark, 'date_quarantine')).rstrip('/')}/crm_date_quarantine"
     invalid_dates(R.crm_tables(spark, root)).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("invalid"))
+    return spark.read.parquet(path)
 
 
 def duplicate_rows(df: DataFrame, table: str) -> DataFrame:
@@ -173,25 +172,51 @@ def id_short_form(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_ceased_asset_counts(
-    spark: SparkSession, root: str, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
+def asset_sketches(asset: DataFrame) -> DataFrame:
+    """Per contract, sketches of its chargeable active assets with TELCO spec and without.
+
+    ``newest`` is the latest modification among the assets read.
+    """
+    kept = R.chargeable_assets(asset, "lastmodifieddate")
+    telco = F.col("telco")
+    return kept.groupBy("childcontract__c").agg(
+        F.theta_sketch_agg(F.when(telco, F.col("id")), SKETCH_BITS).alias("telco_ids"),
+        F.theta_sketch_agg(F.when(~telco, F.col("id")), SKETCH_BITS).alias("other_ids"),
+        F.max(telco).alias("any_telco"),
+        F.max(~telco).alias("any_other"),
+        F.max("lastmodifieddate").alias("newest"),
+    )
+
+
+def merge_sketches(found: DataFrame) -> DataFrame:
+    """One row per contract from the sketches of any sets of assets, overlapping ones too."""
+    return found.groupBy("childcontract__c").agg(
+        *[F.theta_union_agg(c, SKETCH_BITS).alias(c) for c in ("telco_ids", "other_ids")],
+        *[F.max(c).alias(c) for c in ("any_telco", "any_other", "newest")],
+    )
+
+
+def approx_ceased_asset_counts(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Per ceased contract of the summary, the distinct matching-asset count, estimated.
 
-    Each contract gets a HyperLogLog estimate without a distinct shuffle;
-    contracts estimated under ``exact_below`` (all but the very large ones)
-    are then counted exactly, so small counts are exact and large ones are
-    within a few ``rsd`` of the truth.
+    Keeps one sketch per contract under ``out_root``; the next run there reads
+    only assets modified since and merges theirs.  Counts are exact up to 2 **
+    SKETCH_BITS, and beyond that within about one percent.  An asset that was
+    counted once stays counted, so start a new folder from time to time.
     """
     t = R.crm_tables(spark, root)
-    values = R.ceased_asset_values(t["crm_contract"], t["crm_asset"], t["crm_recordtype"]).checkpoint(eager=True)
-    est = values.groupBy("contratto_id").agg(F.approx_count_distinct("counted_value", rsd).alias("_est"))
-    small = broadcast_if_small(est.where(F.col("_est") < exact_below).select("contratto_id"))
-    exact = values.join(small, "contratto_id", "left_semi").groupBy("contratto_id").agg(
-        F.count_distinct("counted_value").alias("_exact")
+    base = f"{(out_root or run_dir(spark, 'asset_sketches')).rstrip('/')}/sketches"
+    state, asset = read_changes(spark, base, merge_sketches), t["crm_asset"]
+    if state is not None:
+        asset = asset.where(F.col("lastmodifieddate") >= F.lit(state.agg(F.max("newest")).first()[0] or ""))
+    append_changes(asset_sketches(asset), base, max(committed(spark, base, "batch"), default=-1) + 1, merge_sketches)
+    counts = read_changes(spark, base, merge_sketches).select(
+        "childcontract__c", "any_telco", "any_other",
+        F.theta_sketch_estimate("telco_ids").alias("n_telco"), F.theta_sketch_estimate("other_ids").alias("n_other"),
     )
-    return est.join(exact, "contratto_id", "left").select(
-        "contratto_id", F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("approx_assets")
+    ceased = R.ceased_contracts(t["crm_contract"], t["crm_recordtype"])
+    return ceased.join(counts, F.col("contratto_id") == F.col("childcontract__c")).select(
+        "contratto_id", R.matching_asset_number().cast("double").alias("approx_assets")
     )
 
 

@@ -258,7 +258,7 @@ def activation_date_backfill(
 # ------------------------------------------------- ceased contracts (P2, P3)
 
 
-def _ceased_contracts(contract: DataFrame, recordtype: DataFrame) -> DataFrame:
+def ceased_contracts(contract: DataFrame, recordtype: DataFrame) -> DataFrame:
     c = (
         contract.where(
             (F.col("status") == C.CESSATO)
@@ -277,26 +277,12 @@ def _ceased_contracts(contract: DataFrame, recordtype: DataFrame) -> DataFrame:
     return c.join(record_types(recordtype), F.col("recordtypeid") == F.col("rt_id"))
 
 
-def ceased_asset_values(contract: DataFrame, asset: DataFrame, recordtype: DataFrame) -> DataFrame:
-    """(contratto_id, counted_value) for each chargeable active asset of a ceased contract.
-
-    The value is the asset id when the asset matches the contract's line (TV
-    with a spec other than TELCO or none, BB with TELCO), else the text NA.
-    """
-    c = _ceased_contracts(contract, recordtype)
-    a = asset.where(
+def chargeable_assets(asset: DataFrame, *more: str) -> DataFrame:
+    """Active chargeable assets: owning contract, id, whether the spec is TELCO, and ``more`` columns."""
+    telco = F.coalesce(F.col("rootproductspec__c") == "TELCO", F.lit(False))
+    return asset.where(
         (F.col("status") == C.ATTIVO) & is_chargeable(F.col("productcode"), C.FEE_CODES_SUMMARY)
-    ).select(F.col("id").alias("asset_id"), "childcontract__c", "rootproductspec__c")
-    line, spec = F.col("recordtypename__c"), F.col("rootproductspec__c")
-    counted_value = (
-        F.when((line == "TV") & ((spec != "TELCO") | spec.isNull()), F.col("asset_id"))
-        .when((line == "BB") & (spec == "TELCO"), F.col("asset_id"))
-        .otherwise(F.lit("NA"))
-    )
-    joined = a.join(
-        c.select("contratto_id", "recordtypename__c"), F.col("childcontract__c") == F.col("contratto_id")
-    )
-    return joined.select("contratto_id", counted_value.alias("counted_value"))
+    ).select("childcontract__c", "id", telco.alias("telco"), *more)
 
 
 def chargeable_asset_counts(asset: DataFrame) -> DataFrame:
@@ -308,10 +294,7 @@ def chargeable_asset_counts(asset: DataFrame) -> DataFrame:
     the assets, and the per-contract counts are then partially aggregated, so
     every task sees about the same number of rows.
     """
-    telco = F.coalesce(F.col("rootproductspec__c") == "TELCO", F.lit(False))
-    a = asset.where(
-        (F.col("status") == C.ATTIVO) & is_chargeable(F.col("productcode"), C.FEE_CODES_SUMMARY)
-    ).select("childcontract__c", "id", telco.alias("telco")).distinct()
+    a = chargeable_assets(asset).distinct()
     has_id = F.col("id").isNotNull()
     return a.groupBy("childcontract__c").agg(
         F.count_if(F.col("telco") & has_id).alias("n_telco"),
@@ -327,31 +310,36 @@ def _side(side: str, field: str) -> Column:
     return F.when(o["offertype__c"] == F.col("rt_name"), o[field])
 
 
-def ceased_contract_summary(
-    contract: DataFrame, asset: DataFrame, recordtype: DataFrame, order: DataFrame
-) -> DataFrame:
-    """Ceased contracts with active chargeable assets, counted, with their latest orders.
+def matching_asset_number() -> Column:
+    """Distinct values among a contract's counted assets, from counts of its kinds of assets.
 
-    numero_asset_attivi is the number of distinct values among: the ids of
-    assets matching the contract's line (TV: spec other than TELCO or none;
-    BB: TELCO), plus the text NA once when any asset does not match.  From
-    per-contract counts: TV gives other ids + (1 if any TELCO), BB gives
-    TELCO ids + (1 if any other), other lines give 1 (every asset is NA).  The latest order of each side is
-    attached only when its offer type equals the record-type name.
+    The values are the ids of assets matching the contract's line (TV: spec
+    other than TELCO or none; BB: TELCO), plus the text NA once when any asset
+    does not match: other lines give 1.
     """
-    c = _ceased_contracts(contract, recordtype)
-    counts = chargeable_asset_counts(asset)
     line = F.col("recordtypename__c")
-    numero = (
+    return (
         F.when(line == "TV", F.col("n_other") + F.col("any_telco").cast("int"))
         .when(line == "BB", F.col("n_telco") + F.col("any_other").cast("int"))
         .otherwise(F.lit(1))
     )
+
+
+def ceased_contract_summary(
+    contract: DataFrame, asset: DataFrame, recordtype: DataFrame, order: DataFrame
+) -> DataFrame:
+    """Ceased contracts with active chargeable assets, counted, with their latest orders.
+
+    The latest order of each side is attached only when its offer type equals
+    the record-type name.
+    """
+    c = ceased_contracts(contract, recordtype)
+    counts = chargeable_asset_counts(asset)
     summary = c.join(counts, c.contratto_id == counts.childcontract__c)
     wide = latest_orders_wide(order)
     j = summary.join(wide, summary.contratto_id == wide.contract_id, "left")
     return j.select(
-        numero.cast("bigint").alias("numero_asset_attivi"),
+        matching_asset_number().cast("bigint").alias("numero_asset_attivi"),
         "contratto_id",
         "order_number__c",
         "data_cessazione_dt__c",
@@ -377,7 +365,7 @@ def asset_termination(
     missing) on the TV-side date.  A missing order leaves the date NULL.
     Such an asset is chargeable, so its contract needs no test of its own.
     """
-    c = _ceased_contracts(contract, recordtype)
+    c = ceased_contracts(contract, recordtype)
     wide = latest_orders_wide(order)
     dated = c.join(wide, c.contratto_id == wide.contract_id, "left").select(
         "contratto_id",
@@ -453,11 +441,12 @@ def contact_email_backfill(
         .select(F.col("id").alias("contact_id"))
         .distinct()
     )
-    rows = (
-        c.join(billing, F.col("billing_id__c") == F.col("billing_id"))
-        .join(parent, F.col("billing_parent") == F.col("parent_id"))
-        .join(person, F.col("person_contact") == F.col("contact_id"))
+    # Accounts are resolved first: the contracts then meet them in a join of two
+    # shuffles, in which an account that owns very many contracts can be split.
+    owners = billing.join(parent, F.col("billing_parent") == F.col("parent_id")).join(
+        person, F.col("person_contact") == F.col("contact_id")
     )
+    rows = c.join(owners.select("billing_id", "contact_id", "email_to_update"), F.col("billing_id__c") == F.col("billing_id"))
     return rows.select(F.col("contact_id").alias("id"), "email_to_update")
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from riparo.plans.quality import checks as Q
 from riparo.plans.quality import duckdb_sql as SQL
-from tests.helpers import assert_same
+from riparo.plans.repair import rules as R
+from tests.helpers import assert_same, rows_of_spark
 
 CASES = [
     (Q.crm_date_validation, SQL.CRM_DATE_VALIDATION),
@@ -40,26 +43,33 @@ def test_date_validation_rejects_impossible_dates(spark):
     assert got == [False, True, False, False, False]
 
 
-def test_approximate_counts_are_exact_when_small_and_close_when_large(spark, root):
-    from riparo.plans.repair import rules as R
-
+def test_approximate_counts_are_exact_when_small_and_close_when_large(spark, root, monkeypatch):
     exact = {r.contratto_id: r.numero_asset_attivi for r in R.ceased_contract_summary_query(spark, root).collect()}
-    for limit in (1000, 2):
-        approx = {r.contratto_id: r.approx_assets for r in Q.approx_ceased_asset_counts(spark, root, exact_below=limit).collect()}
+    for bits, error in ((14, 0), (8, 0.25)):
+        monkeypatch.setattr(Q, "SKETCH_BITS", bits)
+        approx = {r.contratto_id: r.approx_assets for r in Q.approx_ceased_asset_counts(spark, root).collect()}
         assert set(approx) == set(exact)
-        for k, n in exact.items():
-            if limit > n and n < 100:
-                assert approx[k] == n
-            assert abs(approx[k] - n) <= 0.05 * n
+        assert all(abs(approx[k] - n) <= (0 if n < 100 else error * n) for k, n in exact.items())
+
+
+def test_new_assets_update_the_counts_without_reading_old_ones(spark, root, scratch):
+    tables, out = f"{scratch}/tables", f"{scratch}/out"
+    os.mkdir(tables)
+    for name in os.listdir(root):
+        if name != "crm_asset.parquet":
+            os.symlink(f"{root}/{name}", f"{tables}/{name}")
+    asset = spark.read.parquet(f"{root}/crm_asset.parquet")
+    middle = asset.agg(F.percentile(F.unix_timestamp(F.to_timestamp("lastmodifieddate")), 0.5)).first()[0]
+    old = F.unix_timestamp(F.to_timestamp("lastmodifieddate")) < middle
+    asset.where(old).write.parquet(f"{tables}/crm_asset.parquet")
+    Q.approx_ceased_asset_counts(spark, tables, out)
+    # Only new assets are left to read.
+    os.rename(f"{tables}/crm_asset.parquet", f"{scratch}/old")
+    asset.where(~old).write.parquet(f"{tables}/crm_asset.parquet")
+    got = {r.contratto_id: r.approx_assets for r in Q.approx_ceased_asset_counts(spark, tables, out).collect()}
+    assert got == {r.contratto_id: r.numero_asset_attivi for r in R.ceased_contract_summary_query(spark, root).collect()}
 
 
 def test_date_quarantine_table_holds_every_invalid_value(spark, odd_root, scratch):
-    counts = {
-        (r.table_name, r.column_name): r.invalid
-        for r in Q.quarantine_bad_dates(spark, odd_root, out_root=scratch).collect()
-    }
-    expected = {
-        (r.table_name, r.column_name): r.n
-        for r in Q.crm_date_validation(spark, odd_root).groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
-    assert counts == expected
+    rows = rows_of_spark(Q.crm_date_validation(spark, odd_root, out_root=scratch))
+    assert rows and rows == rows_of_spark(spark.read.parquet(f"{scratch}/crm_date_quarantine"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,7 +118,7 @@ def test_summary_counts_na_once_and_late_offer_mismatch_gives_null_date(spark, r
     assert all(r.vlocity_cmt__disconnectdate__c is None for r in term)
 
 
-def test_summary_count_equals_brute_force_distinct_values(spark, recordtype):
+def test_summary_counts_distinct_values(spark, recordtype):
     assets = spark.createDataFrame(
         [
             asset("A1", "C1", T0, spec="VIDEO"),
@@ -144,17 +145,12 @@ def test_summary_count_equals_brute_force_distinct_values(spark, recordtype):
         CONTRACT,
     )
     orders = spark.createDataFrame([order("O1", T0, tv="C1")], ORDER)
-    brute = (
-        rules.ceased_asset_values(contracts, assets, recordtype)
-        .groupBy("contratto_id")
-        .agg(F.count_distinct("counted_value").alias("n"))
-    )
-    expected = {r.contratto_id: r.n for r in brute.collect()}
+    # C1: A1, A2, NA; C2: T1, T2, NA; C3 and C4: NA alone.
     got = {
         r.contratto_id: r.numero_asset_attivi
         for r in rules.ceased_contract_summary(contracts, assets, recordtype, orders).collect()
     }
-    assert got == expected == {"C1": 3, "C2": 3, "C3": 1, "C4": 1}
+    assert got == {"C1": 3, "C2": 3, "C3": 1, "C4": 1}
 
 
 def test_termination_skips_llama_missing_code_and_migration_fee(spark, recordtype):
@@ -253,3 +249,42 @@ def test_second_round_only_finds_null_patches(spark, root):
     again = rules.run_rule("activation_date_backfill", t2)
     assert again.where(F.col("date_to_update").isNotNull()).isEmpty()
     assert again.count() == feed.where(F.col("date_to_update").isNull()).count()
+
+
+def test_account_with_very_many_contracts_is_split_over_tasks(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    hot = F.when(F.col("id") % 50 < 49, F.lit("B0")).otherwise(F.concat(F.lit("B"), F.col("id").cast("string")))
+    contracts = spark.range(20_000).repartition(8).select(
+        F.concat(F.lit("C"), "id").alias("id"), F.lit("ATTIVO").alias("status"), F.lit("TV").alias("recordtypename__c"),
+        hot.alias("billing_id__c"),
+    )
+    # Made-up accounts: each billing account has a parent of its own.
+    ids = spark.range(20_000)
+    accounts = ids.select(
+        F.concat(F.lit("B"), "id").alias("id"), F.concat(F.lit("P"), "id").alias("parentid"),
+        F.lit("ELETTRONICO").alias("vlocity_cmt__billdeliverymethod__c"),
+        F.concat("id", F.lit("@x.it")).alias("vlocity_cmt__billingemailaddress__c"),
+        F.lit(None).cast("string").alias("vlocity_cmt__personcontactid__c"),
+    ).union(ids.select(
+        F.concat(F.lit("P"), "id"), F.lit(None), F.lit(None), F.lit(None), F.concat(F.lit("N"), "id")
+    ))
+    people = ids.select(F.concat(F.lit("N"), "id").alias("id"), F.lit(None).cast("string").alias("email"))
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = rules.contact_email_backfill(contracts, accounts, people)
+        counts = Counter(r.id for r in rows.collect())
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert counts["N0"] == 19_600 and sum(counts.values()) == 20_000
+    assert "SortMergeJoin(skew=true)" in plan
