@@ -34,7 +34,7 @@ def shingle_sets(rows: list[dict], length: int) -> list[np.ndarray]:
 def _frequent(docs: DataFrame, length: int) -> np.ndarray:
     """Up to ``FREQUENT`` shingles of most documents, rarest first.
 
-    Shingles seen fewer than four times in a run of some million are left out.
+    Shingles seen fewer than four times in a run of half a million are left out.
     The list only sets the order of comparison, never the result.
     """
 
@@ -52,7 +52,7 @@ def _frequent(docs: DataFrame, length: int) -> np.ndarray:
             for found in shingle_sets(rows, length):
                 held.append(found)
                 size += len(found)
-                if size > 4_000_000:
+                if size > 500_000:
                     yield flush()
                     held, size = [], 0
         if held:

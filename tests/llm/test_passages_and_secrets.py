@@ -45,6 +45,33 @@ def test_passages_of_odd_rows(spark):
     assert substrings.drop_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_under_repeated_and_null_ids(spark):
+    long = " ".join(f"w{k}" for k in range(30))
+    rows = [(1, long), (1, "short"), (1, None), (2, "a " + long), (2, long), (2, long), (2, "b"), (None, long), (3, long[:60])]
+    docs = spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id long, text string, hash string, first int")
+    got = sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in substrings.drop_repeated_passages(docs).collect())
+    n = len(long[:60].split())
+    assert got == [(0, 30, 0), (1, 0, 0), (1, 1, 0), (1, 30, 0), (2, 1, 0), (2, 30, 30), (2, 30, 30), (2, 31, 30), (3, n, n - 1)]
+
+
+def test_passages_shared_by_many_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "BLOCK", 50)
+    rng = random.Random(4)
+    shared = [[f"s{i}-{k}" for k in range(25)] for i in range(5)]
+    texts = []
+    for _ in range(200):
+        parts = [[str(rng.randrange(10**6)) for _ in range(rng.randrange(20))] for _ in range(2)]
+        passage = rng.choice(shared)
+        texts.append(" ".join(parts[0] + passage[rng.randrange(8) :] + parts[1] + passage[: rng.randrange(25)]))
+    docs = list(enumerate(texts + texts[:40]))
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(6)
+    got = {
+        r.doc_id: (r.n_words, r.n_removed, hashlib.sha256(r.kept.encode()).hexdigest())
+        for r in substrings.drop_repeated_passages(table).collect()
+    }
+    assert got == _expected_cut(docs)
+
+
 ASSIGN = re.compile(
     r"""((?:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     re.I | re.A,
