@@ -9,16 +9,17 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from riparo.llm.words import rows_of
 from riparo.session import prepare
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = {c: c + 32 for c in range(65, 91)}
 ITEM_BLOCK = 10_000
+# Texts that share one index.
+SHARD = 500
 SAMPLED = 8
 
 
@@ -90,11 +91,11 @@ class PhraseIndex:
         return which, self.place[row] + walked
 
 
-def _shard(rows: list[dict], vocabulary: dict[str, int], phrases: dict, shortest: int) -> Iterator[dict]:
+def _shard(texts: list[str | None], vocabulary: dict[str, int], phrases: dict, shortest: int) -> Iterator[dict]:
     """Spans found in one shard; only runs of phrase words enter its index."""
     parts, docs, places, counts = [], [], [], []
-    for d, r in enumerate(rows):
-        ids = np.array([vocabulary.get(w, 0) for w in words(r["text"])], np.int64)
+    for d, text in enumerate(texts):
+        ids = np.array([vocabulary.get(w, 0) for w in words(text)], np.int64)
         counts.append(len(ids))
         edges = np.flatnonzero(np.diff(np.concatenate(([0], ids > 0, [0]))))
         for a, b in zip(edges[::2], edges[1::2], strict=True):
@@ -103,7 +104,7 @@ def _shard(rows: list[dict], vocabulary: dict[str, int], phrases: dict, shortest
                 docs.append(np.full(b - a + 1, d))
                 places.append(np.arange(a, b + 1))
     hit = [np.zeros(n, bool) for n in counts]
-    items: list[set] = [set() for _ in rows]
+    items: list[set] = [set() for _ in texts]
     if parts:
         index = PhraseIndex(np.concatenate(parts))
         doc, place = np.concatenate(docs), np.concatenate(places)
@@ -111,35 +112,43 @@ def _shard(rows: list[dict], vocabulary: dict[str, int], phrases: dict, shortest
             for p, at in zip(*index.find(table), strict=True):
                 hit[doc[at]][place[at] : place[at] + length] = True
                 items[doc[at]].update(owners[p])
-    for r, marks, found in zip(rows, hit, items, strict=True):
+    for marks, found in zip(hit, items, strict=True):
         edges = np.flatnonzero(np.diff(np.concatenate(([0], marks, [0]))))
         yield {
-            "doc_id": r["doc_id"],
             "n_words": len(marks),
             "spans": edges.reshape(-1, 2).tolist(),
             "items": sorted(found),
         }
 
 
-_FOUND = pa.schema(
-    [
-        ("doc_id", pa.int64()),
-        ("n_words", pa.int64()),
-        ("spans", pa.list_(pa.list_(pa.int64()))),
-        ("items", pa.list_(pa.string())),
-    ]
+_FOUND = pa.struct(
+    [("n_words", pa.int64()), ("spans", pa.list_(pa.list_(pa.int64()))), ("items", pa.list_(pa.string()))]
 )
 
 
-def phrase_spans(docs: DataFrame, items: DataFrame, window: int = 10) -> list[DataFrame]:
-    """Merged word spans of each document that test items cover, per block of items.
+def _searched(text: Column, shared) -> Column:
+    """What one block of test items has in each text."""
+
+    @F.arrow_udf("n_words long, spans array<array<long>>, items array<string>")
+    def search(texts: pa.Array) -> pa.Array:
+        found = []
+        for at in range(0, len(texts), SHARD):
+            found += _shard(texts.slice(at, SHARD).to_pylist(), *shared.value)
+        return pa.array(found, _FOUND)
+
+    # So marked, the search is never run again for a filter on its result.
+    return search.asNondeterministic()(text)
+
+
+def phrase_spans(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
+    """``docs`` with ``_found``: words of the text, word spans that test items cover, and those items.
 
     Items (item_id, text) come in blocks of fixed size, each searched in all
-    documents.  Null texts have no words.  Without items there is one block
-    that finds nothing.
+    texts; spans of several blocks may overlap.  Null texts have no words.
+    Every row stands for itself, whatever its doc_id.
     """
-    out, rows = [], items.select("item_id", "text").toLocalIterator()
-    while (block := list(islice(rows, ITEM_BLOCK))) or not out:
+    parts, rows = [], items.select("item_id", "text").toLocalIterator()
+    while (block := list(islice(rows, ITEM_BLOCK))) or not parts:
         vocabulary: dict[str, int] = {}
         owners: dict[tuple, set] = {}
         for r in block:
@@ -151,39 +160,24 @@ def phrase_spans(docs: DataFrame, items: DataFrame, window: int = 10) -> list[Da
             for n in {len(p) for p in owners}
             if (own := [p for p in owners if len(p) == n])
         }
-        shared = docs.sparkSession.sparkContext.broadcast(
-            (vocabulary, phrases, min(phrases, default=1))
-        )
-
-        def search(batches, shared=shared):
-            for rows in rows_of(batches):
-                yield pa.RecordBatch.from_pylist(list(_shard(rows, *shared.value)), schema=_FOUND)
-
-        out.append(
-            docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-                search, "doc_id long, n_words long, spans array<array<long>>, items array<string>"
-            )
-        )
+        shared = docs.sparkSession.sparkContext.broadcast((vocabulary, phrases, min(phrases, default=1)))
+        parts.append(f"_block{len(parts)}")
+        docs = docs.withColumn(parts[-1], _searched(F.col("text"), shared))
         if len(block) < ITEM_BLOCK:
             break
-    return out
+    found = F.struct(
+        F.col(f"{parts[0]}.n_words").alias("n_words"),
+        F.flatten(F.array(*[F.col(f"{p}.spans") for p in parts])).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.array(*[F.col(f"{p}.items") for p in parts])))).alias("items"),
+    )
+    return docs.withColumn("_found", found).drop(*parts)
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document consists of benchmark passages, and of which items."""
     prepare(spark)
-    parts = phrase_spans(
-        spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/benchmark.parquet")
-    )
-    found = parts[0]
-    if len(parts) > 1:
-        for part in parts[1:]:
-            found = found.union(part)
-        found = found.groupBy("doc_id").agg(
-            F.max("n_words").alias("n_words"),
-            F.flatten(F.collect_list("spans")).alias("spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        )
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    found = phrase_spans(docs, spark.read.parquet(f"{root}/benchmark.parquet")).select("doc_id", "_found.*")
     covered = F.aggregate(
         F.array_sort("spans"),
         F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end")),
@@ -219,21 +213,18 @@ def _without(texts: pd.Series, spans: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
+_without = _without.asNondeterministic()
+
+
 def cut_phrases(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """``docs`` without the passages of ``items``; documents left without words go.
 
     Texts without such passages stay as they are, null and empty ones included.
-    Rows with a null doc_id are left alone.  Rows that share a doc_id are cut
-    by what was found in any of them, so ids should be unique.
+    Every row is cut by what its own text holds, whatever its doc_id.
     """
-    spans = None
-    for part in phrase_spans(docs, items, window):
-        part = part.where("size(spans) > 0").select(F.col("doc_id").alias("_doc"), "spans")
-        spans = part if spans is None else spans.union(part)
-    spans = spans.groupBy("_doc").agg(F.flatten(F.collect_list("spans")).alias("_spans"))
-    found = docs.join(spans, F.col("doc_id") == F.col("_doc"), "left")
-    dirty = F.col("_spans").isNotNull()
-    found = found.withColumn("_cut", _without(F.when(dirty, F.col("text")), F.col("_spans")))
+    dirty = F.size("_found.spans") > 0
+    cut = _without(F.when(dirty, F.col("text")), F.col("_found.spans"))
+    found = phrase_spans(docs, items, window).withColumn("_cut", cut)
     return found.where(~dirty | F.col("_cut").rlike(r"[\p{L}\p{N}]")).select(
         *(F.when(dirty, F.col("_cut")).otherwise(F.col("text")).alias(c) if c == "text" else F.col(c) for c in docs.columns)
     )

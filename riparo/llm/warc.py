@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import hashlib
 import struct
@@ -19,6 +20,7 @@ from riparo.session import prepare, run_dir
 
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdx"
 SAME_FROM = 1000
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def opened(path: str) -> tuple[fs.FileSystem, str]:
@@ -71,13 +73,14 @@ def record(page: dict, payload: bytes) -> bytes:
     head = [
         "WARC/1.1",
         f"WARC-Type: {'revisit' if revisit else 'response'}",
+        f"WARC-Date: {dt.datetime.now(dt.timezone.utc):%Y-%m-%dT%H:%M:%SZ}",
         f"WARC-Record-ID: <urn:page:{page['page_id']}>",
         f"WARC-Target-URI: {url}",
         f"WARC-Payload-Digest: sha1:{hashlib.sha1(payload).hexdigest()}",
         f"X-Payload-Length: {len(payload)}",
     ]
     if revisit:
-        head.append(f"WARC-Refers-To: <urn:page:{page['owner']}>")
+        head += [f"WARC-Refers-To: <urn:page:{page['owner']}>", f"WARC-Profile: {SAME_PAYLOAD}"]
     body = b"" if revisit else payload
     head.append(f"Content-Length: {len(body)}")
     return "\r\n".join(head).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
@@ -128,7 +131,7 @@ def _read(path: str) -> Iterator[dict]:
         file.seek(found[INDEX][0])
         lines = file.read(found[INDEX][1]).decode().splitlines()
         for line in lines:
-            page, at, length = map(int, line.split())
+            page, at, length = (None if x == "None" else int(x) for x in line.split())
             file.seek(found[RECORDS][0] + at)
             head, _, body = gzip.decompress(file.read(length)).partition(b"\r\n\r\n")
             said = dict(x.split(": ", 1) for x in head.decode().split("\r\n")[1:])
@@ -161,7 +164,8 @@ def read_archives(paths: DataFrame) -> DataFrame:
                         held = []
                 yield pa.RecordBatch.from_pylist(held, schema=_RECORD)
 
-    return paths.repartition("path").mapInArrow(
+    # As many tasks as archives; the number keeps small path lists from being merged into one task.
+    return paths.repartition(max(paths.count(), 1)).mapInArrow(
         read,
         "page_id long, payload_bytes long, payload_digest string, record_type string, "
         "refers_to long, payload string",
@@ -171,15 +175,16 @@ def read_archives(paths: DataFrame) -> DataFrame:
 def with_owners(pages: DataFrame, least: int = SAME_FROM) -> DataFrame:
     """Pages with the largest page_id among those of equal payload; small ones own theirs.
 
-    Null html counts as empty.
+    Null html counts as empty.  Every row is a page of its own, also a repeated
+    one; those with a null page_id own theirs too.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
-    keyed = pages.select("page_id", F.sha2(html, 256).alias("key"), F.octet_length(html).alias("n"))
-    large = keyed.where(F.col("n") >= least)
+    pages = pages.select("page_id", "url", "html", F.sha2(html, 256).alias("key"), F.octet_length(html).alias("n"))
+    large = pages.where((F.col("n") >= least) & F.col("page_id").isNotNull()).select("page_id", "key")
     owners = large.groupBy("key").agg(F.max("page_id").alias("owner"), F.count("*").alias("c"))
-    moved = large.join(owners.where("c > 1"), "key").select("page_id", "owner")
-    return pages.select("page_id", "url", "html").join(moved, "page_id", "left").withColumn(
-        "owner", F.coalesce("owner", "page_id")
+    moved = large.distinct().join(owners.where("c > 1").drop("c"), "key")
+    return pages.join(moved, ["page_id", "key"], "left").select(
+        "page_id", "url", "html", F.coalesce("owner", "page_id").alias("owner")
     )
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 
+import pytest
+
 from riparo.llm import phrases
 
 
@@ -33,15 +35,28 @@ def test_odd_texts_and_short_items(spark):
         [(1, None), (2, ""), (3, "One two one TWO one"), (4, "é" * 9), (5, "two one")], "doc_id long, text string"
     )
     items = spark.createDataFrame([(1, "one two"), (2, None), (3, "é" * 9)], "item_id long, text string")
-    got = {r.doc_id: (r.spans, r.items) for r in phrases.phrase_spans(docs, items)[0].collect()}
+    got = {r.doc_id: (r._found.spans, r._found.items) for r in phrases.phrase_spans(docs, items).collect()}
     assert got == {1: ([], []), 2: ([], []), 3: ([[0, 4]], ["1"]), 4: ([[0, 1]], ["3"]), 5: ([], [])}
-    assert all(not r.items for r in phrases.phrase_spans(docs, items.limit(0))[0].collect())
+    assert all(not r._found.items for r in phrases.phrase_spans(docs, items.limit(0)).collect())
 
 
 def test_passages_are_cut_out_of_texts(spark):
     leak = "one two three four five six seven eight nine ten eleven"
-    rows = [(1, f"Before: {leak.upper()}, after."), (2, leak), (3, None), (4, ""), (5, "clean text"), (None, leak)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    rows = [(1, f"Before: {leak.upper()}, after."), (2, leak), (3, None), (4, ""), (5, "clean text"), (None, leak), (None, "too")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows + [(5, f"a {leak}"), (5, "b")]], "doc_id long, text string, spans string")
     items = spark.createDataFrame([(7, leak), (8, None)], "item_id long, text string")
-    got = {r.doc_id: r.text for r in phrases.cut_phrases(docs, items).collect()}
-    assert got == {1: "Before: , after.", 3: None, 4: "", 5: "clean text", None: leak}
+    got = phrases.cut_phrases(docs, items)
+    assert got.columns == docs.columns
+    want = [(1, "Before: , after."), (3, None), (4, ""), (5, "clean text"), (None, "too"), (5, "a "), (5, "b")]
+    assert [(r.doc_id, r.text) for r in got.collect()] == want
+
+
+@pytest.mark.parametrize("block", [1, 2, 10_000])
+def test_blocks_of_items_make_no_difference(spark, tmp_path, monkeypatch, block):
+    monkeypatch.setattr(phrases, "ITEM_BLOCK", block)
+    docs = [(1, "a b c d"), (1, "c d"), (1, "c d"), (None, "a b"), (None, None)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    items = [(1, "a b c"), (2, "c d"), (3, "b c"), (3, "z")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = sorted((r.doc_id or 0, r.n_words, r.n_hit, r.n_items) for r in phrases.contaminated_documents(spark, str(tmp_path)).collect())
+    assert got == [(0, 0, 0, 0), (0, 2, 0, 0), (1, 2, 2, 1), (1, 2, 2, 1), (1, 4, 4, 3)]

@@ -33,6 +33,21 @@ def test_archives_round_trip(spark):
     assert got[5].payload_digest == hashlib.sha1(b"x").hexdigest()
 
 
+def test_archives_of_repeated_and_null_ids(spark, tmp_path):
+    long, other = "x" * 1200, "y" * 1200
+    rows = [(1, "u", long), (1, "u", long), (2, "u", long), (2, "u", other), (None, None, long), (None, None, None)]
+    table = spark.createDataFrame([(*r, "k") for r in rows], "page_id long, url string, html string, key string")
+    table.write.parquet(f"{tmp_path}/pages.parquet")
+    got = warc.page_archives(spark, str(tmp_path)).collect()
+    kinds = sorted((r.page_id or 0, r.payload_bytes, r.record_type, r.refers_to) for r in got)
+    assert kinds == [
+        (0, 0, "response", None), (0, 1200, "response", None), (1, 1200, "revisit", 2), (1, 1200, "revisit", 2),
+        (2, 1200, "response", None), (2, 1200, "response", None),
+    ]
+    table.limit(0).write.parquet(f"{tmp_path}/none/pages.parquet")
+    assert warc.page_archives(spark, f"{tmp_path}/none").count() == 0
+
+
 def test_weights_reach_the_marginals(spark):
     cells = spark.createDataFrame(
         [(s, g, t, 10.0 * (i + 1) * (j + 1) + k) for i, s in enumerate("ab") for j, g in enumerate("xy") for k, t in enumerate("pq")],
