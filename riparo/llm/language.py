@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riparo.functions.arrays import let
+from riparo.llm.arrays import let
 from riparo.llm.words import rows_of
 from riparo.session import prepare
 

@@ -60,6 +60,31 @@ def test_weights_reach_the_marginals(spark):
             assert abs(r[1] - raw[r[0]] / sum(raw.values())) < 1e-6
 
 
+def test_expected_shares_of_the_sample_reach_their_targets(spark):
+    """Uneven cells, of which some can't give what their share asks for, so that others have to."""
+    rows = []
+    for i in range(6000):
+        source, lang = ("big", "mid", "rare")[(i % 50 > 40) + (i % 50 == 49)], "xy"[i % 7 == 0]
+        rows.append((i, "w" * (40 if i % 3 else 1200), lang, source, 0.5))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, keep_probability double")
+    tokens = F.length("text") / 4
+    chance = mixing.sample_mix(docs, keep=0.3)
+    assert chance.columns == docs.columns
+    known = {(r.source, r.lang, r.text): r.keep_probability for r in chance.distinct().drop("doc_id").distinct().collect()}
+    kept = docs.groupBy("source", "lang", "text").agg(F.sum(tokens).alias("tokens")).collect()
+    total = sum(r.tokens for r in kept)
+    for side in ("source", "lang"):
+        raw, got = {}, {}
+        for r in kept:
+            raw[r[side]] = raw.get(r[side], 0) + r.tokens
+            got[r[side]] = got.get(r[side], 0) + r.tokens * known.get((r.source, r.lang, r.text), 0)
+        aim = {k: v**mixing.TEMPER for k, v in raw.items()}
+        for k, v in got.items():
+            want = 0.3 * total * aim[k] / sum(aim.values())
+            assert abs(v / want - 1) < 0.01
+    assert any(p > 0.999 for p in known.values())
+
+
 def test_mix_of_odd_rows(spark):
     docs = spark.createDataFrame(
         [(i, None if i % 3 else "text " * i, None, "s" if i % 2 else None, i) for i in range(60)],
