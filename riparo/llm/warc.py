@@ -164,8 +164,8 @@ def read_archives(paths: DataFrame) -> DataFrame:
                         held = []
                 yield pa.RecordBatch.from_pylist(held, schema=_RECORD)
 
-    # As many tasks as archives; the number keeps small path lists from being merged into one task.
-    return paths.repartition(max(paths.count(), 1)).mapInArrow(
+    # A given number of tasks keeps the short list of paths from being merged into one.
+    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism).mapInArrow(
         read,
         "page_id long, payload_bytes long, payload_digest string, record_type string, "
         "refers_to long, payload string",
