@@ -42,6 +42,17 @@ def components(links: DataFrame) -> DataFrame:
         seen = state
 
 
+def shared_lists(entries: DataFrame) -> DataFrame:
+    """The rows of ``entries`` (key, id, ...) whose key belongs to several ids.
+
+    Most keys belong to one id only.  They go after one shuffle, which serves
+    both the search for shared keys and the choice of their rows.
+    """
+    dealt = entries.repartition("key")
+    ids = dealt.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    return dealt.join(ids.where("low < high").select("key"), "key", "left_semi")
+
+
 def connect(
     entries: DataFrame, fits: Callable[[Column, Column], Column], verify: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

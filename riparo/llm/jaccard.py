@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riparo.llm.groups import connect
+from riparo.llm.groups import connect, shared_lists
 from riparo.llm.words import mix, rows_of, window_hashes, word_hashes
 from riparo.session import prepare
 
@@ -119,9 +119,9 @@ def jaccard_groups(docs: DataFrame, length: int = 4, percent: int = 85) -> DataF
     entries = (
         sets.where(F.col("n") >= least)
         .join(firsts.select("first_id").distinct(), F.col("doc_id") == F.col("first_id"), "left_semi")
-        .select("doc_id", "n", F.posexplode("keys").alias("at", "key"))
-        .select("key", F.struct(F.col("doc_id").alias("id"), "n", "at").alias("entry"))
+        .select(F.col("doc_id").alias("id"), "n", F.posexplode("keys").alias("at", "key"))
     )
+    entries = shared_lists(entries).select("key", F.struct("id", "n", "at").alias("entry"))
 
     def fits(x: Column, y: Column) -> Column:
         reach = F.least(x["n"] - x["at"], y["n"] - y["at"])
