@@ -270,6 +270,48 @@ def missing_documents(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def undelivered_inputs(doc_job: DataFrame, object_put: DataFrame) -> DataFrame:
+    """Settled inputs none of whose jobs can have been delivered.
+
+    An input is settled when no job of it is ready and some are archived or
+    skipped.  A job can have been delivered if it is archived and its document
+    had been written by its archival time.
+    """
+    status = F.col("archival_status")
+    written = (
+        in_folder(object_put, C.DOCUMENTS_BUCKET, C.DOCUMENTS_PREFIX)
+        .groupBy(F.col("key").alias("_key"))
+        .agg(F.min("event_time").cast("timestamp_ntz").alias("_written"))
+    )
+    key = F.when(
+        (status == C.DOC_ARCHIVED) & (F.col("output_file_name") != ""),
+        F.concat(F.lit(C.DOCUMENTS_PREFIX), F.col("output_file_name")),
+    )
+    jobs = doc_job.withColumn("_key", key).join(written, "_key", "left")
+    inputs = jobs.groupBy("input_file_name").agg(
+        F.count_if(status == C.DOC_READY).alias("ready"),
+        F.count_if(status == C.DOC_ARCHIVED).alias("archived"),
+        F.count_if(status == C.DOC_SKIPPED).alias("skipped"),
+        F.count_if(F.col("_written") <= F.col("archival_time")).alias("delivered"),
+        F.count("*").alias("jobs"),
+        F.max(F.struct("start_date", "id")).alias("last"),
+        F.max("archival_time").alias("settled_at"),
+    )
+    return inputs.where("ready = 0 and archived + skipped > 0 and delivered = 0").select(
+        "input_file_name",
+        F.when(F.col("archived") == 0, F.lit("only_skipped")).otherwise(F.lit("no_document")).alias("reason"),
+        "jobs",
+        F.col("last.id").alias("last_job_id"),
+        "settled_at",
+    )
+
+
+def archive_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Input files that count as archived although no document of theirs can have been sent."""
+    cat = Catalog(spark, root)
+    return undelivered_inputs(cat.doc_job, cat.object_put)
+
+
 def orphan_doc_meta(spark: SparkSession, root: str) -> DataFrame:
     """Metadata rows of no job (orphan) and of jobs with several rows (multiple)."""
     cat = Catalog(spark, root)

@@ -155,3 +155,18 @@ WITH {_CURRENT}
 SELECT key, size, etag, event_time AS last_write, versions
 FROM r WHERE rn = 1 AND bucket = 'crm-ops-documents' AND starts_with(key, 'docs/output/')
 """
+
+ARCHIVE_GAPS = """
+WITH j AS (
+    SELECT *, archival_status = 'ARCHIVED' AND EXISTS (
+        SELECT 1 FROM object_put o WHERE o.bucket = 'crm-ops-documents' AND doc_job.output_file_name <> ''
+        AND o.key = 'docs/output/' || doc_job.output_file_name
+        AND CAST(o.event_time AS TIMESTAMP) <= doc_job.archival_time) AS sent
+    FROM doc_job)
+SELECT input_file_name,
+       CASE WHEN bool_or(archival_status = 'ARCHIVED') THEN 'no_document' ELSE 'only_skipped' END AS reason,
+       count(*) AS jobs, arg_max(id, (start_date, id)) AS last_job_id, max(archival_time) AS settled_at
+FROM j GROUP BY input_file_name
+HAVING NOT bool_or(archival_status = 'READY') AND NOT bool_or(sent)
+   AND bool_or(archival_status IN ('ARCHIVED', 'ARCHIVAL SKIPPED'))
+"""

@@ -301,3 +301,26 @@ def run_ledger_close(spark: SparkSession, root: str, out_root: str | None = None
     write_failed_record_files(lines, out_root)
     append_changes(closed, base, max(committed(spark, base, "batch"), default=-1) + 1, merge_closings)
     return with_closings(cat.run_ledger, read_changes(spark, base, merge_closings))
+
+
+def reject_rates(ledger: DataFrame, closed: DataFrame) -> DataFrame:
+    """Per flow and day, how many of the fed records the CRM rejected.
+
+    ``ledger`` gives the records fed, ``closed`` (the ledger after closing) the
+    outcome of each run.
+    """
+    fed = ledger.select("id", F.coalesce("total_records", F.lit(0)).alias("fed"))
+    done = closed.where(F.col("status").isin(C.LEDGER_COMPLETED, C.LEDGER_PARTIAL, C.LEDGER_FAILURE))
+    rejected = F.when(F.col("status") != C.LEDGER_COMPLETED, F.col("failed_records"))
+    days = done.join(fed, "id").groupBy(F.col("automation_name").alias("flow"), F.to_date("start_date").alias("day"))
+    sums = days.agg(
+        F.count("*").alias("runs"),
+        F.sum("fed").alias("fed_records"),
+        F.sum(F.coalesce(rejected, F.lit(0))).alias("rejected_records"),
+    )
+    return sums.withColumn("reject_rate", F.try_divide(F.col("rejected_records").cast("double"), F.col("fed_records")))
+
+
+def writeback_reject_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of fed records that the CRM rejected, per flow and day."""
+    return reject_rates(Catalog(spark, root).run_ledger, run_ledger_close(spark, root))

@@ -234,3 +234,69 @@ APPLY_REASON_FEED = _patched(
     "crm_contract", CONTRACT_COLUMNS, TERMINATION_REASON_BACKFILL, "id",
     {"causale_cessazione__c": "causale_cessazione__c"},
 )
+
+CONTRACT_STATE_HISTORY = """
+WITH o AS (
+    SELECT DISTINCT id, type, offertype__c, createddate::TIMESTAMP AS ts,
+           unnest([childcontracttv__c, childcontractbb__c]) AS contract_id
+    FROM crm_order
+    WHERE status IN ('COMPLETED', 'Completato') AND createddate IS NOT NULL
+      AND (type IN ('CLOSE_CONTRACT', 'CONTRACT_RECONNECTION')
+           OR (type = 'CHANGE_CONSISTENCY' AND og_action__c = 'CEASE'))),
+e AS (
+    SELECT DISTINCT o.contract_id, o.ts, o.id, CASE type WHEN 'CONTRACT_RECONNECTION' THEN 'open' ELSE 'closed' END AS state
+    FROM o JOIN crm_contract c ON c.id = o.contract_id
+    JOIN crm_recordtype r ON r.id = c.recordtypeid AND r.name = o.offertype__c
+    QUALIFY row_number() OVER (PARTITION BY o.contract_id, o.ts ORDER BY o.id DESC) = 1),
+t AS (
+    SELECT * FROM e
+    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY contract_id ORDER BY ts))
+SELECT contract_id, state, ts AS valid_from,
+       lead(ts) OVER (PARTITION BY contract_id ORDER BY ts) AS valid_to, id AS order_id
+FROM t
+"""
+
+UNREPAIRED_RECORDS = """
+WITH c AS (SELECT DISTINCT c.id, c.status, c.startdate, c.recordtypename__c AS line, c.causale_cessazione__c AS cause,
+                  c.billing_id__c AS billing, r.name AS rt
+           FROM crm_contract c LEFT JOIN crm_recordtype r ON r.id = c.recordtypeid),
+undated AS (
+    SELECT DISTINCT a.id, CASE WHEN c.startdate IS NULL THEN 'no_start_date' ELSE 'no_created_date' END AS reason
+    FROM crm_asset a JOIN c ON c.id = a.childcontract__c
+    WHERE a.status = 'ATTIVO' AND a.vlocity_cmt__activationdate__c IS NULL AND c.status = 'ATTIVO'
+      AND c.rt IN ('TV', 'MA', 'BB') AND (c.startdate IS NULL OR a.createddate IS NULL)),
+o AS (SELECT DISTINCT id, type, status, offertype__c AS offer, createddate AS ts, childcontracttv__c AS tv, childcontractbb__c AS bb
+      FROM crm_order
+      WHERE status IN ('COMPLETED', 'Completato', 'SUBMITTED', 'EXECUTION', 'Activated')
+        AND (type IN ('CLOSE_CONTRACT', 'CONTRACT_RECONNECTION') OR (type = 'CHANGE_CONSISTENCY' AND og_action__c = 'CEASE'))),
+placed AS (SELECT *, tv AS contract, 'tv' AS side FROM o UNION ALL SELECT *, bb, 'bb' FROM o),
+side AS (SELECT * FROM placed WHERE contract IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY contract, side ORDER BY ts DESC NULLS LAST, id DESC) = 1),
+latest AS (SELECT * FROM side QUALIFY row_number() OVER (PARTITION BY contract ORDER BY ts DESC NULLS LAST, id DESC) = 1),
+unended AS (
+    SELECT DISTINCT a.id
+    FROM crm_asset a JOIN c ON c.id = a.childcontract__c
+    LEFT JOIN side s ON s.contract = c.id AND s.offer = c.rt AND s.side = CASE c.line WHEN 'BB' THEN 'bb' ELSE 'tv' END
+    WHERE a.status = 'ATTIVO' AND c.status = 'CESSATO' AND c.rt IS NOT NULL AND s.ts IS NULL
+      AND a.productcode NOT LIKE '%PENAL%' AND a.productcode NOT IN ('EXIT_FEE_TV', 'COSTI_DI_DISATTIVAZIONE_TV',
+          'COSTI_DI_CESSAZIONE_BB', 'COSTI_DI_MIGRAZIONE_BB', 'COSTI_RIATTIVAZIONE_BB')
+      AND ((c.line = 'BB' AND a.rootproductspec__c = 'TELCO')
+           OR (c.line IN ('TV', 'MA') AND coalesce(a.rootproductspec__c, '') NOT IN ('TELCO', 'LLAMA')))),
+silent AS (
+    SELECT k.id FROM c
+    JOIN crm_account b ON b.id = c.billing JOIN crm_account p ON p.id = b.parentid
+    JOIN crm_contact k ON k.id = p.vlocity_cmt__personcontactid__c
+    WHERE c.status = 'ATTIVO' AND c.line IN ('TV', 'MA', 'BB') AND k.email IS NULL
+      AND b.vlocity_cmt__billdeliverymethod__c = 'ELETTRONICO'
+    GROUP BY k.id HAVING count(b.vlocity_cmt__billingemailaddress__c) = 0),
+unreasoned AS (
+    SELECT c.id, CASE WHEN l.contract IS NULL THEN 'no_order' WHEN l.offer IS DISTINCT FROM c.rt THEN 'other_line'
+                      WHEN l.type = 'CONTRACT_RECONNECTION' THEN 'reconnected'
+                      WHEN l.status NOT IN ('COMPLETED', 'Completato') THEN 'not_completed' END AS reason
+    FROM c LEFT JOIN latest l ON l.contract = c.id
+    WHERE c.status = 'CESSATO' AND c.cause IS NULL AND c.line IN ('TV', 'MA', 'BB') AND c.rt IS NOT NULL)
+SELECT 'activation_date_fix' AS automation_name, id AS record_id, reason FROM undated
+UNION ALL SELECT 'asset_termination_fix', id, 'no_order_date' FROM unended
+UNION ALL SELECT 'contact_email_fix', id, 'no_billing_email' FROM silent
+UNION ALL SELECT 'termination_reason_fix', id, reason FROM unreasoned WHERE reason IS NOT NULL
+"""

@@ -203,18 +203,11 @@ def latest_orders_any_side(order: DataFrame) -> DataFrame:
     )
 
 
-# ------------------------------------------------------ activation date (P1)
+# ------------------------------------------------------ activation date
 
 
-def activation_date_backfill(
-    asset: DataFrame, contract: DataFrame, recordtype: DataFrame, as_of: str = C.DEFAULT_AS_OF
-) -> DataFrame:
-    """Active assets lacking an activation date under active TV, MA or BB contracts.
-
-    ``date_to_update`` is the later of asset creation and contract start as
-    ``yyyy-MM-dd``, NULL when either is NULL.  A row is kept when the start is
-    NULL or the creation date is present.
-    """
+def undated_assets(asset: DataFrame, contract: DataFrame, recordtype: DataFrame) -> DataFrame:
+    """Active assets lacking an activation date, with their active TV, MA or BB contract."""
     a = asset.where(
         (F.col("status") == C.ATTIVO) & F.col("vlocity_cmt__activationdate__c").isNull()
     ).select(
@@ -234,10 +227,20 @@ def activation_date_backfill(
         F.col("startdate").alias("contract_startdate"),
     )
     rt = record_types(recordtype).where(F.col("rt_name").isin(*C.PRODUCT_LINES_REPAIRED))
-    joined = (
-        a.join(c, a.childcontract__c == c.contract_id)
-        .join(rt, F.col("recordtypeid") == F.col("rt_id"))
-        .where(F.col("contract_startdate").isNull() | F.col("asset_createddate").isNotNull())
+    return a.join(c, a.childcontract__c == c.contract_id).join(rt, F.col("recordtypeid") == F.col("rt_id"))
+
+
+def activation_date_backfill(
+    asset: DataFrame, contract: DataFrame, recordtype: DataFrame, as_of: str = C.DEFAULT_AS_OF
+) -> DataFrame:
+    """Active assets lacking an activation date under active TV, MA or BB contracts.
+
+    ``date_to_update`` is the later of asset creation and contract start as
+    ``yyyy-MM-dd``, NULL when either is NULL.  A row is kept when the start is
+    NULL or the creation date is present.
+    """
+    joined = undated_assets(asset, contract, recordtype).where(
+        F.col("contract_startdate").isNull() | F.col("asset_createddate").isNotNull()
     )
     later = later_of(crm_ts("asset_createddate"), crm_ts("contract_startdate"))
     out = joined.select(
@@ -255,7 +258,7 @@ def activation_date_backfill(
     return out.dropDuplicates(["assetid"])
 
 
-# ------------------------------------------------- ceased contracts (P2, P3)
+# ------------------------------------------------- ceased contracts
 
 
 def ceased_contracts(contract: DataFrame, recordtype: DataFrame) -> DataFrame:
@@ -398,7 +401,7 @@ def asset_termination(
     return out.dropDuplicates(["id"])
 
 
-# ------------------------------------------------------------ e-mail (P4)
+# ------------------------------------------------------------ e-mail
 
 
 def contact_email_backfill(
@@ -450,18 +453,11 @@ def contact_email_backfill(
     return rows.select(F.col("contact_id").alias("id"), "email_to_update")
 
 
-# ------------------------------------------------ termination reason (P5)
+# ------------------------------------------------ termination reason
 
 
-def termination_reason_candidates(
-    contract: DataFrame, recordtype: DataFrame, order: DataFrame
-) -> DataFrame:
-    """Ceased contracts with no reason whose latest lifecycle order is a completed closure.
-
-    The latest order is chosen over both contract columns first; only then
-    are offer type, order type and status checked, so a later reconnection or
-    pending order blocks the repair.
-    """
+def contracts_without_reason(contract: DataFrame, recordtype: DataFrame) -> DataFrame:
+    """Ceased TV, MA or BB contracts with no termination reason, and their record type's name."""
     c = (
         contract.where(
             (F.col("status") == C.CESSATO)
@@ -479,7 +475,19 @@ def termination_reason_candidates(
         )
         .dropDuplicates(["id"])
     )
-    c = c.join(record_types(recordtype), F.col("recordtypeid") == F.col("rt_id"))
+    return c.join(record_types(recordtype), F.col("recordtypeid") == F.col("rt_id"))
+
+
+def termination_reason_candidates(
+    contract: DataFrame, recordtype: DataFrame, order: DataFrame
+) -> DataFrame:
+    """Ceased contracts with no reason whose latest lifecycle order is a completed closure.
+
+    The latest order is chosen over both contract columns first; only then
+    are offer type, order type and status checked, so a later reconnection or
+    pending order blocks the repair.
+    """
+    c = contracts_without_reason(contract, recordtype)
     latest = latest_orders_any_side(order).select(
         F.col("contract_id"),
         F.col("id").alias("ordine_id"),
