@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from pathlib import Path
+
+import numpy as np
+from pyspark.sql import functions as F
 
 from riparo.llm.groups import components
-from riparo.llm.jaccard import jaccard_groups
+from riparo.llm.jaccard import bits_apart, jaccard_groups, parities
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -66,3 +70,37 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 99), (5, 5)], "a long, b long")
     got = {r.id: r.group for r in components(links).collect()}
     assert got == {**{i: 0 for i in range(1, 61)}, 100: 99}
+
+
+def test_sketches_never_differ_by_more_than_the_sets(spark):
+    draw = np.random.default_rng(5)
+    rows, want = [], []
+    for size in (1, 4, 63, 64, 100, 1000):
+        for new in (0, 1, size // 8, size):
+            # Made-up hashes: two sets that share all but the last ones, the second one a little longer.
+            found = draw.integers(0, 1 << 63, size + 2 * new, dtype=np.uint64)
+            x, y = found[:size], found[new:]
+            rows.append((parities(x).tolist(), parities(y).tolist()))
+            want.append(len(np.setxor1d(x, y)))
+    table = spark.createDataFrame(rows, "x array<long>, y array<long>").coalesce(1)
+    got = [r[0] for r in table.select(bits_apart(F.col("x"), F.col("y"))).collect()]
+    assert all(a <= b and a % 2 == b % 2 for a, b in zip(got, want, strict=True))
+    assert got[-1] > 500
+
+
+def test_similar_documents_write_little(spark):
+    """Texts that share a passage but are not alike are told apart without shuffling them."""
+    draw = np.random.default_rng(3)
+    words = np.array([f"w{k}" for k in range(50_000)])
+    # Made-up texts: every third one is a near copy, and all of ten in a row start alike.
+    rows = []
+    for i in range(600):
+        text = list(words[draw.integers(0, len(words), 1500)])
+        text = [*rows[i - i % 10][1].split(" ")[:500], *text[500:]] if i % 10 else text
+        rows.append((i, " ".join([*rows[i - 1][1].split(" ")[:-1], "end"] if i % 3 == 1 else text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    folders = set(Path(checkpoints := spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("rdd-*"))
+    assert _got(docs) == _expected(rows)
+    made = set(Path(checkpoints).glob("rdd-*")) - folders
+    written = sum(f.stat().st_size for d in made for f in d.glob("part-*"))
+    assert written < sum(len(t) for _, t in rows)
