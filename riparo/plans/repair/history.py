@@ -7,10 +7,14 @@ run left in the object store.  Contract periods come from completed orders.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riparo import config as C
 from riparo.functions.dates import as_of_ntz
@@ -20,12 +24,14 @@ from riparo.plans.repair.feeds import FEED_TARGETS
 from riparo.sources.error_logs import ErrorLogs, error_log_objects
 from riparo.sources.object_store import latest_bodies
 from riparo.sources.tables import Catalog
-from riparo.sources.uploads import first_cell, with_records
+from riparo.sources.uploads import csv_rows
 
 #: The rule that finds every record of an automation, where its own stops at a batch.
 UNLIMITED = C.AUTOMATIONS | {"termination_reason_fix": "termination_reason_candidates"}
 #: Columns whose empty cell means that a fed row patched nothing.
 PATCH_CELLS = ("date_to_update", "email_to_update")
+#: Records of an audit file that are passed on together.
+RECORDS_AT_ONCE = 10_000
 AUDIT_KEY = r"^audit/([^/]+)/[^/]+$"
 
 
@@ -69,20 +75,40 @@ def repair_change_log(spark: SparkSession, root: str, as_of: str = C.DEFAULT_AS_
 # --------------------------------------------------------------- audit files
 
 
+def _fed_cells(body: bytes | None) -> Iterator[tuple[str, bool]]:
+    """(first cell, whether the patch cell is filled) of each record after the header."""
+    records = csv_rows(body)
+    header = next((r for r in records if any(c.strip() for c in r)), [])
+    at = max((header.index(c) for c in PATCH_CELLS if c in header), default=None)
+    for r in records:
+        if r and r[0]:
+            yield r[0], at is None or (at < len(r) and r[at] != "")
+
+
 def fed_records(audit_put: DataFrame, files: DataFrame) -> DataFrame:
     """(bucket, key, event_time, record_id, patched) per record in the current version of ``files``.
 
     ``patched`` is false where the record's patch cell is empty or missing.
-    Records with an empty id are left out.
+    Records with an empty id are left out.  Files are read record by record, so
+    that memory doesn't grow with their number or length.
     """
-    bodies = with_records(latest_bodies(audit_put, files))
-    at = F.greatest(*(F.array_position("header", c) for c in PATCH_CELLS)).cast("int")
-    # The outer form adds no filter on the parsed records, which would parse each file twice.
-    rows = bodies.select("bucket", "key", "event_time", at.alias("at"), F.explode_outer("data").alias("cells"))
-    cell = F.when(F.col("at") > 0, F.coalesce(F.get("cells", F.col("at") - 1), F.lit(""))).otherwise(F.lit("-"))
-    return rows.select(
-        "bucket", "key", "event_time", first_cell(F.col("cells")).alias("record_id"), (cell != "").alias("patched")
-    ).where("record_id != ''")
+    bodies = latest_bodies(audit_put, files).select("bucket", "key", "event_time", "body")
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch.select(["bucket", "key", "event_time"])
+            for i in range(batch.num_rows):
+                cells = _fed_cells(batch.column("body")[i].as_py())
+                while some := list(islice(cells, RECORDS_AT_ONCE)):
+                    file = names.take(pa.array([i] * len(some)))
+                    ids, patched = zip(*some, strict=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [*file.columns, pa.array(ids, pa.string()), pa.array(patched, pa.bool_())],
+                        [*file.schema.names, "record_id", "patched"],
+                    )
+
+    schema = T.StructType([*bodies.drop("body").schema, T.StructField("record_id", T.StringType()), T.StructField("patched", T.BooleanType())])
+    return bodies.mapInArrow(listed, schema)
 
 
 def record_history(audit_put: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import csv
 import io
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -24,12 +25,15 @@ from riparo.sources.object_store import distinct_notifications, in_folder
 RECORDS_TYPE = T.ArrayType(T.ArrayType(T.StringType()))
 
 
-def _split_records(body: bytes | None) -> list[list[str]]:
-    if body is None:
-        return []
-    text = bytes(body).decode("utf-8", errors="replace")
+def csv_rows(body: bytes | None) -> Iterator[list[str]]:
+    """Records of one CSV body, one at a time."""
+    text = bytes(body or b"").decode("utf-8", errors="replace")
     csv.field_size_limit(max(len(text), 131_072))  # one cell may be as long as its file
-    return [list(r) for r in csv.reader(io.StringIO(text, newline=""))]
+    return csv.reader(io.StringIO(text, newline=""))
+
+
+def _split_records(body: bytes | None) -> list[list[str]]:
+    return list(csv_rows(body))
 
 
 @F.pandas_udf(RECORDS_TYPE)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+import tracemalloc
 from collections import defaultdict
 
 import pytest
@@ -133,3 +134,13 @@ def test_drift_equals_a_plain_search(spark, root):
                 want.add((automation, row[0], run.id, run.start_date))
     got = [tuple(r) for r in H.repair_feed_drift(spark, root).collect()]
     assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_long_audit_files_are_read_record_by_record():
+    # A made-up audit file; its parsed cells would take some thirty times its bytes.
+    body = ("id,email_to_update\r\n" + "a,b\r\n" * 400_000).encode()
+    tracemalloc.start()
+    count = sum(patched for _, patched in H._fed_cells(body))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert count == 400_000 and peak < 8 * len(body)
