@@ -13,9 +13,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from riparo.functions.csvtext import csv_line
+from riparo.operators import patch
 from riparo.operators.latest import latest_first, pick_top
 from riparo.operators.numbering import number_rows
-from riparo.operators.patch import apply_patch
+from riparo.operators.patch import apply_patch, one_per_key, patched_keys
 from riparo.operators.sizing import broadcast_if_small
 from riparo.sinks.csv_files import render_csv_lines, write_lines
 
@@ -99,3 +100,24 @@ def test_broadcast_only_within_row_and_byte_bounds(spark):
     assert not _hinted(broadcast_if_small(small, max_rows=9))
     assert not _hinted(broadcast_if_small(wide, max_rows=10, max_bytes=5_000))
     assert _hinted(broadcast_if_small(spark.createDataFrame([], "k int"), max_rows=0))
+
+
+def test_patched_keys_are_those_whose_row_the_patch_changes(spark):
+    table = spark.createDataFrame(
+        [("a", "old", 1), ("b", "new", 2), ("c", None, 3), ("c", None, 3), ("d", "old", 4), (None, "old", 5)], "id string, v string, n int"
+    )
+    feed = spark.createDataFrame(
+        [("a", "new"), ("b", "new"), ("c", "new"), ("d", None), (None, "new"), ("x", "new")], "k string, p string"
+    )
+    how = {"key": "id", "feed_key": "k", "patches": {"v": F.col("p")}}
+    got = [r.id for r in patched_keys(table, feed, **how).collect()]
+    after = apply_patch(table, feed, **how)
+    assert sorted(got) == sorted(r.id for r in after.exceptAll(table).collect()) == ["a", "c"]
+
+
+def test_one_row_per_key_stays_however_many_keys_repeat(spark, monkeypatch):
+    rows = [("a", 1), ("a", 1), ("b", 2), (None, 3), (None, 3), ("c", 4), ("c", 4), ("c", 4)]
+    table = spark.createDataFrame(rows, "id string, n int")
+    for few in (10, 1):
+        monkeypatch.setattr(patch, "FEW_REPEATED", few)
+        assert sorted(r.n for r in one_per_key(table, "id").collect()) == [1, 2, 3, 4]
