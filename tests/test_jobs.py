@@ -116,3 +116,16 @@ def test_workflow_closes_runs_from_their_executions_and_its_feeds_stick(spark, r
     assert R.run_rule("activation_date_backfill", patched, C.DEFAULT_AS_OF).where(
         F.col("date_to_update").isNotNull()
     ).count() == 0
+
+
+def test_workflow_runs_a_rule_again_only_when_its_tables_were_patched(spark, root, monkeypatch):
+    ran, run = [], R.run_rule
+
+    def counted(name, *args, **more):
+        ran.append(name)
+        return run(name, *args, **more)
+
+    monkeypatch.setattr(R, "run_rule", counted)
+    workflow.repair_workflow(spark, root, out_root=tempfile.mkdtemp(prefix="riparo-again-"))
+    # Activation dates are written into the assets, which termination reads.
+    assert sorted(ran) == sorted([*C.AUTOMATIONS.values(), "asset_termination"])
