@@ -166,13 +166,17 @@ def jaccard_groups(docs: DataFrame, length: int = 4, percent: int = 85) -> DataF
             linked = [r for r, (n, size) in zip(rows, both, strict=True) if n * (100 + percent) >= percent * size]
             yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in linked], pa.int64()) for c in "ab"], ["a", "b"])
 
+    # Rows that share a doc_id have a sketch each.
+    sketches = sets.where(F.col("n") >= least).select("doc_id", F.struct("n", "bits").alias("sketch")).distinct()
+
+    def close(x: Column, y: Column) -> Column:
+        return bits_apart(x["bits"], y["bits"]) * (100 + percent) <= (100 - percent) * (x["n"] + y["n"])
+
     def verify(pairs: DataFrame) -> DataFrame:
-        sketches = sets.select("doc_id", "n", "bits").distinct()
-        apart = bits_apart(F.col("x"), F.col("y")) * (100 + percent)
         pairs = (
-            pairs.join(sketches.toDF("a", "n_a", "x"), "a")
-            .join(sketches.toDF("b", "n_b", "y"), "b")
-            .where(apart <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+            pairs.join(sketches.toDF("a", "x"), "a")
+            .join(sketches.toDF("b", "y"), "b")
+            .where(close(F.col("x"), F.col("y")))
             .select("a", "b")
             .distinct()
             .checkpoint()
@@ -187,7 +191,7 @@ def jaccard_groups(docs: DataFrame, length: int = 4, percent: int = 85) -> DataF
         both = pairs.join(texts("a").toDF("a", "x"), "a").join(texts("b").toDF("b", "y"), "b")
         return both.mapInArrow(compared, "a long, b long").distinct()
 
-    groups = connect(entries, fits, verify).toDF("first_id", "group")
+    groups = connect(entries, fits, verify, sketches, close).toDF("first_id", "group")
     firsts = firsts.join(groups, "first_id", "left")
     return sets.join(firsts, same, "left").select(
         "doc_id",

@@ -9,7 +9,8 @@ from pathlib import Path
 import numpy as np
 from pyspark.sql import functions as F
 
-from riparo.llm.groups import components
+from riparo.llm import jaccard
+from riparo.llm.groups import components, connect
 from riparo.llm.jaccard import bits_apart, jaccard_groups, parities
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -104,3 +105,24 @@ def test_similar_documents_write_little(spark):
     made = set(Path(checkpoints).glob("rdd-*")) - folders
     written = sum(f.stat().st_size for d in made for f in d.glob("part-*"))
     assert written < sum(len(t) for _, t in rows)
+
+
+def test_a_shared_passage_lists_no_pairs(spark, monkeypatch):
+    """Otherwise pairs would grow with the square of the texts that hold it."""
+    # Made-up texts: 80 of them start alike, and two of those are near copies.
+    rows = [(i, " ".join([*(f"p{k}" for k in range(150)), *(f"own{i}x{k}" for k in range(250))])) for i in range(80)]
+    rows.append((80, rows[50][1] + " end"))
+    listed = []
+
+    def counted(entries, fits, verify, *more):
+        def seen(pairs):
+            listed.append(pairs.count())
+            return verify(pairs)
+
+        return connect(entries, fits, seen, *more)
+
+    monkeypatch.setattr(jaccard, "connect", counted)
+    # As in large tables, the passage is too rare to be put last.
+    monkeypatch.setattr(jaccard, "FREQUENT", 0)
+    assert _got(spark.createDataFrame(rows, "doc_id long, text string")) == _expected(rows)
+    assert listed[-1] < 80
