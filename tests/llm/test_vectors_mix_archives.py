@@ -93,3 +93,18 @@ def test_mix_of_odd_rows(spark):
     got = mixing.sample_mix(docs).collect()
     assert 0 < len(got) < 60 and all(0 < r.keep_probability <= 1 for r in got)
     assert mixing.sample_mix(docs.limit(0)).count() == 0
+
+
+def test_topics_follow_the_words_in_every_language(spark):
+    # Made-up texts of two languages; each has two themes with words of their own, whatever the length.
+    draw = np.random.default_rng(11)
+    rows = []
+    for i in range(400):
+        lang, theme = "xy"[i % 2], i // 2 % 2
+        common = [f"{lang}{k}" for k in draw.integers(0, 30, 60 + 200 * (i % 3))]
+        rows.append((i, " ".join(common + [f"{lang}theme{theme}w{k}" for k in draw.integers(0, 8, len(common))]), lang, theme))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _lang string, theme int")
+    counted = mixing.word_counts(docs).checkpoint()
+    found = mixing.learn_topics(counted)(counted).groupBy("_lang", "_topic").agg(F.countDistinct("theme").alias("themes"), F.count("*").alias("n")).collect()
+    assert sum(r.n for r in found) == 400
+    assert sum(r.n for r in found if r.themes == 1) >= 390
